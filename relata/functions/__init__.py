@@ -11,3 +11,8 @@ __all__ = [
     "guarded_ratio", "completed_years", "calendar_day", "json_array_items",
     "json_decimal", "json_text", "json_object_fields",
 ]
+
+from relata.functions.money import (convert, latest_rates, rates_from, rates_into,
+                                    register_functions, with_rate)
+
+__all__ += ["convert", "latest_rates", "rates_from", "rates_into", "register_functions", "with_rate"]

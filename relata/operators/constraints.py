@@ -14,6 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def _cols(id_col: str, cols: list[str]) -> list[str]:
+    return list(dict.fromkeys([id_col, *cols]))
+
+
 def _union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
@@ -48,25 +52,25 @@ def duplicate_key_rows(df: DataFrame, cols: list[str], id_col: str) -> DataFrame
     keyed = df.dropna(subset=cols)
     counts = (keyed.groupBy(*cols).agg(F.count(F.lit(1)).alias("n_sharing"))
                    .filter(F.col("n_sharing") > 1))
-    return keyed.select(id_col, *cols).join(counts, cols, "inner")
+    return keyed.select(*_cols(id_col, cols)).join(counts, cols, "inner")
 
 
 def unique_violations(df: DataFrame, cols: list[str], id_col: str,
                       existing: DataFrame | None = None) -> DataFrame:
     """UNIQUE over new rows, and against already stored rows when given."""
-    dup = duplicate_key_rows(df, cols, id_col).select(id_col, *cols)
+    dup = duplicate_key_rows(df, cols, id_col).select(*_cols(id_col, cols))
     if existing is None:
         return dup
     clash = df.dropna(subset=cols).join(
-        existing.select(*cols).dropna().distinct(), cols, "left_semi").select(id_col, *cols)
+        existing.select(*cols).dropna().distinct(), cols, "left_semi").select(*_cols(id_col, cols))
     return dup.unionByName(clash).distinct()
 
 
 def primary_key_violations(df: DataFrame, cols: list[str], id_col: str) -> DataFrame:
     """Rows breaking a primary key: a NULL key part, or a repeated key."""
     null_part = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols])
-    nulls = df.filter(null_part).select(id_col, *cols)
-    return nulls.unionByName(duplicate_key_rows(df, cols, id_col).select(id_col, *cols))
+    nulls = df.filter(null_part).select(*_cols(id_col, cols))
+    return nulls.unionByName(duplicate_key_rows(df, cols, id_col).select(*_cols(id_col, cols)))
 
 
 def foreign_key_violations(child: DataFrame, child_table: str, fk_col: str,

@@ -35,11 +35,12 @@ def transfer_audit_rows(outcomes: DataFrame) -> DataFrame:
         "changed_by", F.col("requested_at").alias("changed_at"), F.col("ip").alias("ip_address"))
 
 
-def number_audit_rows(rows: DataFrame, existing: DataFrame) -> DataFrame:
-    """Give audit rows new log ids after the highest existing one, in
-    (changed_at, table_name, action, payload) order."""
+def number_audit_rows(rows: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+    """Give audit rows new log ids after the highest existing one (from 1
+    without ``existing``), in (changed_at, row hash, table_name, action)
+    order."""
     from relata.operators.ids import assign_serial
     keyed = rows.drop("log_id").withColumn("_k", F.xxhash64(*[c for c in AUDIT_COLUMNS if c != "log_id"]))
     numbered = assign_serial(keyed, ["changed_at", "_k", "table_name", "action"], "log_id",
-                             existing.agg(F.max("log_id")))
+                             existing.agg(F.max("log_id")) if existing is not None else 0)
     return numbered.select(*AUDIT_COLUMNS)

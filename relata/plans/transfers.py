@@ -263,3 +263,24 @@ def process_transfers(transfer_requests: DataFrame, bank_accounts: DataFrame,
     outcomes = run_transfers(transfer_requests, bank_accounts, bank_customers, fx_rates, ledger_txns)
     return outcomes.select("request_id", "from_account_id", "to_account_id", "amount_kzt",
                            "outcome", "reason")
+
+
+@reads
+def audit_transfer_outcomes(transfer_requests: DataFrame, payroll_batches: DataFrame,
+                            bank_accounts: DataFrame, bank_customers: DataFrame,
+                            fx_rates: DataFrame, ledger_txns: DataFrame,
+                            as_of: str = "2024-04-01 00:00:00") -> DataFrame:
+    """The audit trail of one run of transfer and payroll decisions: one row
+    per outcome in the audit_entries layout, with actor, address and JSON
+    payload ('transfer_completed' with the amount, 'transfer_failed' with
+    the reason, 'paid' and 'employee_not_found' with the payroll item)."""
+    from relata.operators.storage import write_table
+    from relata.plans.audit import number_audit_rows, payroll_audit_rows, transfer_audit_rows
+    from relata.plans.payroll import decide_payroll
+    from relata.session import new_output_dir
+    spark = transfer_requests.sparkSession
+    outcomes = run_transfers(transfer_requests, bank_accounts, bank_customers, fx_rates, ledger_txns)
+    items = write_table(decide_payroll(payroll_batches, bank_customers, bank_accounts)
+                        .withColumn("decided_at", F.lit(as_of).cast("timestamp_ntz")),
+                        new_output_dir(spark, "payroll_outcomes"))
+    return number_audit_rows(transfer_audit_rows(outcomes).unionByName(payroll_audit_rows(items)))

@@ -1,16 +1,19 @@
-"""Transitive closure of a parent relation by frontier expansion.
+"""Transitive closure of a parent relation with shortest depths.
 
-Each step joins the current frontier (pairs at depth d) with the edge list,
-drops pairs already reached at a smaller depth, and stores the new frontier
-under the shared folder (a reliable checkpoint), so lineage stays one step
-long however deep the hierarchy is. The loop ends when a step finds nothing
-new, so chains of any length and cycles are handled.
+Path doubling: the relation R of (node, ancestor, depth) pairs known so far
+is joined with itself on ``R1.ancestor = R2.node``, which adds every pair
+reachable through one intermediate known pair, and each pair keeps its
+smallest depth. After round i every pair whose shortest path has at most
+2^i edges is present with its true depth, so a hierarchy of depth d needs
+about log2(d) + 1 rounds. The loop stops when a round adds no pair; any
+longer shortest path would have a sub-path one edge longer than the bound,
+which the round would have found. Each round's result is stored with a
+reliable checkpoint in the shared folder (spark.checkpoint.dir), keeping lineage one round deep.
+Cycles are harmless: a node reaching itself is dropped.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,32 +21,25 @@ from relata.session import ensure_checkpoint_dir
 
 
 def transitive_closure(edges: DataFrame, child: str = "child", parent: str = "parent",
-                       max_steps: int = 10_000) -> DataFrame:
+                       max_rounds: int = 64) -> DataFrame:
     """``(node, ancestor, depth)`` for every ancestor reachable by one or more
-    edges, at the shortest depth. ``edges`` holds distinct (child, parent)
-    pairs; a node is never its own ancestor."""
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    e = edges.select(F.col(child).alias("_mid"), F.col(parent).alias("_up")).distinct() \
-             .checkpoint()
-    frontier = (e.select(F.col("_mid").alias("node"), F.col("_up").alias("ancestor"))
-                 .filter(F.col("node") != F.col("ancestor"))
-                 .withColumn("depth", F.lit(1)).checkpoint())
-    levels = [frontier]
-    reached = frontier.select("node", "ancestor")
-    step = 1
-    while not frontier.isEmpty():
-        if step >= max_steps:
-            raise RuntimeError("closure did not converge")
-        step += 1
-        nxt = (frontier.join(e, frontier["ancestor"] == e["_mid"])
-                       .select("node", F.col("_up").alias("ancestor"))
-                       .filter(F.col("node") != F.col("ancestor"))
-                       .distinct()
-                       .join(reached, ["node", "ancestor"], "left_anti")
-                       .withColumn("depth", F.lit(step))
-                       .checkpoint())
-        levels.append(nxt)
-        reached = reached.unionByName(nxt.select("node", "ancestor")).checkpoint()
-        frontier = nxt
-    return reduce(lambda a, b: a.unionByName(b), levels)
+    edges, at the shortest depth; a node is never its own ancestor."""
+    ensure_checkpoint_dir(edges.sparkSession)
+    known = (edges.select(F.col(child).alias("node"), F.col(parent).alias("ancestor"))
+             .filter(F.col("node") != F.col("ancestor")).distinct()
+             .withColumn("depth", F.lit(1)))
+    known = known.checkpoint()
+    size = known.count()
+    for _ in range(max_rounds):
+        a = known.select("node", F.col("ancestor").alias("_mid"), F.col("depth").alias("_d1"))
+        b = known.select(F.col("node").alias("_mid"), F.col("ancestor"), F.col("depth").alias("_d2"))
+        longer = a.join(b, "_mid").select("node", "ancestor", (F.col("_d1") + F.col("_d2")).alias("depth"))
+        merged = (known.unionByName(longer).filter(F.col("node") != F.col("ancestor"))
+                  .groupBy("node", "ancestor").agg(F.min("depth").alias("depth")))
+        merged = merged.checkpoint()
+        new_size = merged.count()
+        known = merged
+        if new_size == size:
+            return known
+        size = new_size
+    raise RuntimeError("closure did not converge")

@@ -57,3 +57,12 @@ def read_table_set(spark: SparkSession, root: str, schemas=None) -> dict[str, Da
 
 def with_row_lit(df: DataFrame, name: str, value) -> DataFrame:
     return df.withColumn(name, F.lit(value))
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Store ``df`` once as Parquet in a fresh folder under the shared folder
+    and return the stored copy. Cuts lineage like a reliable checkpoint but
+    computes the plan only once, and the copy survives executor loss."""
+    path = new_output_dir(df.sparkSession, label)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -134,11 +134,11 @@ def final_owners(access_log: DataFrame, max_steps: int = 10_000) -> DataFrame:
     moves = access_log.filter((F.col("action") == "reassign_owned") & F.col("target").isNotNull()) \
         .select(F.col("seq").alias("_mseq"), F.col("role").alias("_from"), F.col("target").alias("_to")) \
         .checkpoint()
-    state = created_objects(access_log).select("object", "object_kind", "owner",
-                                               F.col("created_seq").alias("since")).checkpoint()
+    state = created_objects(access_log).select(
+        "object", "object_kind", "owner", F.col("created_seq").alias("since")).checkpoint()
     for _ in range(max_steps):
         nxt = state.join(moves, (F.col("owner") == F.col("_from")) & (F.col("_mseq") > F.col("since"))) \
-            .groupBy("object").agg(F.min(F.struct("_mseq", "_to")).alias("_m"))
+            .groupBy("object").agg(F.min(F.struct("_mseq", "_to")).alias("_m")).checkpoint()
         if nxt.isEmpty():
             return state.select("object", "object_kind", "owner")
         state = state.join(nxt, "object", "left").select(
@@ -146,7 +146,6 @@ def final_owners(access_log: DataFrame, max_steps: int = 10_000) -> DataFrame:
             F.coalesce(F.col("_m._to"), F.col("owner")).alias("owner"),
             F.coalesce(F.col("_m._mseq"), F.lit(None).cast("bigint")).alias("_moved"),
             "since").withColumn("since", F.coalesce("_moved", "since")).drop("_moved")
-        # Objects that did not move this step cannot move later either.
         state = state.checkpoint()
     raise RuntimeError("ownership replay did not converge")
 

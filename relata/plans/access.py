@@ -192,3 +192,20 @@ def effective_privileges(access_log: DataFrame) -> DataFrame:
     return (held.join(roles.select("role"), "role", "left_semi")
             .join(objs.select("object"), "object", "left_semi")
             .select("role", "object", "privilege").distinct())
+
+
+EFFECTIVE_PRIVILEGES_SQL = f"""
+WITH g AS ({CURRENT_GRANTS_SQL}),
+c AS ({ROLE_CLOSURE_SQL}),
+o AS ({REASSIGN_OWNERSHIP_SQL}),
+roles AS (SELECT role, arg_min(COALESCE(is_superuser, FALSE), seq) AS su FROM access_log
+          WHERE action = 'create_role' GROUP BY role),
+p AS (SELECT UNNEST(['SELECT', 'INSERT', 'UPDATE', 'DELETE']) AS privilege),
+held AS (
+  SELECT role, object, privilege FROM g
+  UNION SELECT c.member, g.object, g.privilege FROM c JOIN g ON g.role = c.ancestor
+  UNION SELECT o.owner, o.object, p.privilege FROM o, p
+  UNION SELECT r.role, o.object, p.privilege FROM roles r, o, p WHERE r.su)
+SELECT DISTINCT h.role, h.object, h.privilege FROM held h
+WHERE h.role IN (SELECT role FROM roles) AND h.object IN (SELECT object FROM o)
+"""

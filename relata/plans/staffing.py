@@ -212,6 +212,44 @@ LEFT JOIN projects p ON p.dept_id = d.dept_id
 """
 
 
+@reads
+def staff_dept_projects_join(staff: DataFrame, departments: DataFrame,
+                             projects: DataFrame) -> DataFrame:
+    """Three-table inner join on dept_id: each staff member with each project
+    of their (existing) department. The USING, ON and NATURAL spellings give
+    the same rows, dept_id being the only column the three tables share.
+    Projects are joined to the small department table first, so the
+    staff-side join is one equi-join on dept_id."""
+    dp = departments.select("dept_id", "dept_name").join(
+        projects.select("dept_id", "project_id", "project_name"), "dept_id")
+    return staff.select("emp_id", full_name().alias("emp_name"), "dept_id").join(dp, "dept_id").select(
+        "emp_id", "emp_name", "dept_id", "dept_name", "project_id", "project_name")
+
+
+def staff_dept_projects_join_spellings(staff: DataFrame, departments: DataFrame,
+                                       projects: DataFrame) -> list[DataFrame]:
+    """USING, ON and NATURAL spellings of the three-table join."""
+    cols = ["emp_id", "emp_name", "dept_id", "dept_name", "project_id", "project_name"]
+    s = staff.select("emp_id", full_name().alias("emp_name"), "dept_id")
+    d = departments.select("dept_id", "dept_name")
+    p = projects.select("dept_id", "project_id", "project_name")
+    using = s.join(d, ["dept_id"]).join(p, ["dept_id"]).select(*cols)
+    on = (s.alias("s").join(d.alias("d"), F.col("s.dept_id") == F.col("d.dept_id"))
+          .join(p.alias("p"), F.col("p.dept_id") == F.col("d.dept_id"))
+          .select("s.emp_id", "s.emp_name", "s.dept_id", "d.dept_name", "p.project_id", "p.project_name"))
+    shared_sd = [c for c in s.columns if c in d.columns]
+    sd = s.join(d, shared_sd)
+    natural = sd.join(p, [c for c in sd.columns if c in p.columns]).select(*cols)
+    return [using, on, natural]
+
+
+STAFF_DEPT_PROJECTS_JOIN_SQL = """
+SELECT s.emp_id, s.first_name || ' ' || s.last_name AS emp_name, s.dept_id, d.dept_name,
+       p.project_id, p.project_name
+FROM staff s JOIN departments d USING (dept_id) JOIN projects p USING (dept_id)
+"""
+
+
 @reads
 def dept_project_cross(departments: DataFrame, projects: DataFrame) -> DataFrame:
     """Every (department, project) combination: an explicit Cartesian product,

@@ -76,14 +76,19 @@ def primary_key_violations(df: DataFrame, cols: list[str], id_col: str) -> DataF
 def foreign_key_violations(child: DataFrame, child_table: str, fk_col: str,
                            parent: DataFrame, parent_key: str, id_col: str) -> DataFrame:
     """``child_table, child_column, row_id, missing_key`` for each non-NULL
-    child key that matches no parent row. An anti join against the parent's
-    key column only; NULL keys pass."""
+    child key that matches no parent row; NULL keys pass.
+
+    The distinct child keys (deduplicated map-side, so a key used by a third
+    of the rows costs one row per task) are anti-joined with the parent's
+    keys; only the rows holding a missing key are then fetched, by a join
+    against that set, which is small whenever the data is mostly clean."""
     keys = parent.select(F.col(parent_key).alias("_pk"))
-    return (child.filter(F.col(fk_col).isNotNull())
-                 .select(F.col(id_col).alias("row_id"), F.col(fk_col).alias("missing_key"))
-                 .join(keys, F.col("missing_key") == F.col("_pk"), "left_anti")
-                 .select(F.lit(child_table).alias("child_table"),
-                         F.lit(fk_col).alias("child_column"), "row_id", "missing_key"))
+    missing = (child.select(F.col(fk_col).alias("missing_key")).filter(F.col("missing_key").isNotNull())
+               .distinct().join(keys, F.col("missing_key") == F.col("_pk"), "left_anti"))
+    rows = child.select(F.col(id_col).alias("row_id"), F.col(fk_col).alias("missing_key"))
+    return (rows.join(missing, "missing_key")
+                .select(F.lit(child_table).alias("child_table"),
+                        F.lit(fk_col).alias("child_column"), "row_id", "missing_key"))
 
 
 def in_list_violations(df: DataFrame, col: str, allowed: list, id_col: str) -> DataFrame:

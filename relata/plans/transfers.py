@@ -186,26 +186,18 @@ def transfer_ledger_rows(outcomes: DataFrame) -> DataFrame:
         F.col("requested_at").alias("completed_at"), "description")
 
 
-def run_transfers(transfer_requests: DataFrame, bank_accounts: DataFrame,
-                  bank_customers: DataFrame, fx_rates: DataFrame, ledger_txns: DataFrame,
-                  audit_entries: DataFrame | None = None, state_dir: str | None = None) -> DataFrame:
-    """Decide the undecided requests and post them.
+def decide_and_store(transfer_requests: DataFrame, bank_accounts: DataFrame,
+                     bank_customers: DataFrame, fx_rates: DataFrame, ledger_txns: DataFrame,
+                     state_dir: str) -> tuple[DataFrame, str]:
+    """Decide the requests not yet decided below ``state_dir`` and store
+    their outcomes (with new transaction ids for completed ones) once, in a
+    new run folder. Returns the stored outcomes and the run folder."""
+    from pyspark import StorageLevel
 
-    Outcomes are stored once per run below ``state_dir`` (a committed table
-    set per run); balances, ledger rows and audit rows are derived from the
-    stored outcomes in the same commit. A rerun reads the committed runs,
-    skips requests already decided and counts their accepted amounts as
-    spent, so nothing is decided or posted twice.
-    """
     from relata.operators.ids import assign_serial
-    from relata.operators.storage import commit_table_set, write_table
-    from relata.plans.audit import number_audit_rows, transfer_audit_rows
-    from relata.plans.ledger import apply_postings
-    from relata.session import new_output_dir
+    from relata.operators.storage import write_table
 
-    spark = transfer_requests.sparkSession
-    state_dir = state_dir or new_output_dir(spark, "transfers")
-    earlier = read_decided(spark, state_dir)
+    earlier = read_decided(transfer_requests.sparkSession, state_dir)
     reqs = transfer_requests
     max_id = ledger_txns.agg(F.max("transaction_id").alias("m"))
     if earlier is not None:
@@ -213,15 +205,42 @@ def run_transfers(transfer_requests: DataFrame, bank_accounts: DataFrame,
         max_id = max_id.unionByName(earlier.agg(F.max("transaction_id").alias("m"))) \
                        .agg(F.max("m").alias("m"))
     resolved = resolve_requests(reqs, bank_accounts, bank_customers, fx_rates)
-    run_dir = f"{state_dir}/run-{_run_label()}"
-    # The fold runs once: its decisions are stored before anything else
-    # (id numbering samples and counts its input) reads them.
-    decided = write_table(decide_transfers(resolved, ledger_txns, earlier), f"{run_dir}/decisions")
+    # The fold is deterministic for a given input, so its result is kept in
+    # storage-level persistence (recomputed identically if blocks are lost)
+    # while the id numbering samples, counts and reads it.
+    decided = decide_transfers(resolved, ledger_txns, earlier).persist(StorageLevel.MEMORY_AND_DISK)
     done = assign_serial(decided.filter(F.col("outcome") == "completed"),
                          ["requested_at", "request_id"], "transaction_id", max_id)
     numbered = done.unionByName(decided.filter(F.col("outcome") != "completed")
                                 .withColumn("transaction_id", F.lit(None).cast("bigint")))
+    run_dir = f"{state_dir}/run-{_run_label()}"
     outcomes = write_table(numbered, f"{run_dir}/outcomes")
+    decided.unpersist()
+    return outcomes, run_dir
+
+
+def run_transfers(transfer_requests: DataFrame, bank_accounts: DataFrame,
+                  bank_customers: DataFrame, fx_rates: DataFrame, ledger_txns: DataFrame,
+                  audit_entries: DataFrame | None = None, state_dir: str | None = None) -> DataFrame:
+    """Decide the undecided requests and post them.
+
+    Outcomes are stored once per run below ``state_dir``; balances, ledger
+    rows and audit rows are derived from the stored outcomes and committed
+    together, after which the run is marked committed. A rerun reads the
+    committed runs, skips requests already decided and counts their accepted
+    amounts as spent, so nothing is decided or posted twice. Audit rows get
+    log ids after ``audit_entries``' highest when it is given; otherwise
+    they are left for the audit log to number on append.
+    """
+    from relata.operators.storage import commit_table_set
+    from relata.plans.audit import number_audit_rows, transfer_audit_rows
+    from relata.plans.ledger import apply_postings
+    from relata.session import new_output_dir
+
+    spark = transfer_requests.sparkSession
+    state_dir = state_dir or new_output_dir(spark, "transfers")
+    outcomes, run_dir = decide_and_store(transfer_requests, bank_accounts, bank_customers,
+                                         fx_rates, ledger_txns, state_dir)
     posted = apply_postings(bank_accounts, transfer_postings(outcomes, bank_accounts, fx_rates))
     audit = transfer_audit_rows(outcomes)
     if audit_entries is not None:
@@ -279,7 +298,8 @@ def audit_transfer_outcomes(transfer_requests: DataFrame, payroll_batches: DataF
     from relata.plans.payroll import decide_payroll
     from relata.session import new_output_dir
     spark = transfer_requests.sparkSession
-    outcomes = run_transfers(transfer_requests, bank_accounts, bank_customers, fx_rates, ledger_txns)
+    outcomes, _ = decide_and_store(transfer_requests, bank_accounts, bank_customers, fx_rates,
+                                   ledger_txns, new_output_dir(spark, "transfer_audit"))
     items = write_table(decide_payroll(payroll_batches, bank_customers, bank_accounts)
                         .withColumn("decided_at", F.lit(as_of).cast("timestamp_ntz")),
                         new_output_dir(spark, "payroll_outcomes"))

@@ -19,12 +19,12 @@ from relata.functions import calendar_day
 from relata.functions.money import (convert, latest_rates, rates_from, rates_into,
                                     register_functions, with_rate)
 from relata.operators.constraints import (duplicate_key_rows, enforce, foreign_key_violations,
-                                          in_list_violations, not_null_violations,
-                                          primary_key_violations, union_violations)
+                                          in_list_violations, union_violations)
 from relata.operators.ids import assign_serial
 from relata.operators.storage import commit_table_set
 from relata.session import new_output_dir
 from relata.sources import reads
+from relata.sources.specs import CUSTOMER_STATUSES
 
 SUSPICIOUS_KZT = Decimal("5000000.00")
 
@@ -353,8 +353,6 @@ SELECT 'ledger_txns', 'to_account_id', transaction_id, to_account_id FROM ledger
 WHERE to_account_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM bank_accounts p WHERE p.account_id = c.to_account_id)
 """
 
-# Customer statuses allowed by the ledger schema, compared exactly.
-CUSTOMER_STATUSES = ["active", "blocked", "frozen"]
 
 
 @reads
@@ -368,54 +366,15 @@ SELECT customer_id, status FROM bank_customers WHERE NOT (status IN ('active', '
 """
 
 
-def _tagged(df: DataFrame, table: str, constraint: str, kind: str, id_col: str = "row_id") -> DataFrame:
-    return df.select(F.lit(table).alias("table_name"), F.lit(constraint).alias("constraint_name"),
-                     F.lit(kind).alias("kind"), F.col(id_col).cast("string").alias("row_key"))
-
-
-def _not_null(df: DataFrame, table: str, cols: list[str], id_col: str) -> DataFrame:
-    v = not_null_violations(df, cols, id_col)
-    return v.select(F.lit(table).alias("table_name"),
-                    F.concat(F.col("column"), F.lit("_not_null")).alias("constraint_name"),
-                    F.lit("not_null").alias("kind"), F.col("row_id").cast("string").alias("row_key"))
-
-
-def _length(df: DataFrame, table: str, col: str, n: int, id_col: str) -> DataFrame:
-    return _tagged(df.filter(F.length(F.rtrim(F.col(col))) > n), table, f"{col}_length", "length", id_col)
-
-
 def ledger_schema_violations(bank_customers: DataFrame, bank_accounts: DataFrame,
                              fx_rates: DataFrame, ledger_txns: DataFrame) -> DataFrame:
     """Every declared constraint of the ledger schema, one row per violating
-    row and constraint. Row rules of a table share one scan."""
-    cust, acct, rates, led = bank_customers, bank_accounts, fx_rates, ledger_txns
-    fk = foreign_key_violations
-    return union_violations([
-        _tagged(primary_key_violations(cust, ["customer_id"], "customer_id"), "bank_customers",
-                "customer_id_primary_key", "primary_key", "customer_id"),
-        _not_null(cust, "bank_customers", ["iin", "full_name"], "customer_id"),
-        _tagged(duplicate_key_rows(cust, ["iin"], "customer_id"), "bank_customers", "iin_unique",
-                "unique", "customer_id"),
-        _length(cust, "bank_customers", "iin", 12, "customer_id"),
-        _tagged(primary_key_violations(acct, ["account_id"], "account_id"), "bank_accounts",
-                "account_id_primary_key", "primary_key", "account_id"),
-        _not_null(acct, "bank_accounts", ["customer_id", "account_number", "currency"], "account_id"),
-        _tagged(fk(acct, "bank_accounts", "customer_id", cust, "customer_id", "account_id"),
-                "bank_accounts", "customer_id_foreign_key", "foreign_key"),
-        _tagged(duplicate_key_rows(acct, ["account_number"], "account_id"), "bank_accounts",
-                "account_number_unique", "unique", "account_id"),
-        _length(acct, "bank_accounts", "currency", 3, "account_id"),
-        _tagged(primary_key_violations(rates, ["rate_id"], "rate_id"), "fx_rates",
-                "rate_id_primary_key", "primary_key", "rate_id"),
-        _not_null(rates, "fx_rates", ["from_currency", "to_currency", "rate"], "rate_id"),
-        _tagged(primary_key_violations(led, ["transaction_id"], "transaction_id"), "ledger_txns",
-                "transaction_id_primary_key", "primary_key", "transaction_id"),
-        _tagged(fk(led, "ledger_txns", "from_account_id", acct, "account_id", "transaction_id"),
-                "ledger_txns", "from_account_id_foreign_key", "foreign_key"),
-        _tagged(fk(led, "ledger_txns", "to_account_id", acct, "account_id", "transaction_id"),
-                "ledger_txns", "to_account_id_foreign_key", "foreign_key"),
-        _not_null(led, "ledger_txns", ["amount", "currency"], "transaction_id"),
-    ])
+    row and constraint (see :func:`relata.sources.specs.ledger_specs`)."""
+    from relata.operators.tables import validate_tables
+    from relata.sources.specs import ledger_specs
+    tables = {"bank_customers": bank_customers, "bank_accounts": bank_accounts,
+              "fx_rates": fx_rates, "ledger_txns": ledger_txns}
+    return validate_tables(tables, ledger_specs())
 
 
 @reads

@@ -15,6 +15,7 @@ from relata.operators.changes import delete_cascade, delete_set_null, update_whe
 from relata.operators.constraints import foreign_key_violations, row_rule_violations, union_violations
 from relata.operators.storage import commit_table_set
 from relata.sources import reads
+from relata.sources.specs import PROJECT_STATUSES, staffing_specs
 
 
 @reads
@@ -126,8 +127,6 @@ SELECT 'assignments', 'project_id', assignment_id, project_id FROM assignments c
 WHERE project_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM projects p WHERE p.project_id = c.project_id)
 """
 
-# Project statuses a project row may carry, compared exactly.
-PROJECT_STATUSES = ["Active", "Completed", "On Hold"]
 
 
 @reads
@@ -154,3 +153,15 @@ UNION ALL SELECT 'projects', 'status_allowed', project_id FROM projects
   WHERE NOT (status IN ('Active', 'Completed', 'On Hold'))
 UNION ALL SELECT 'assignments', 'hours_positive', assignment_id FROM assignments WHERE NOT (hours_worked > 0)
 """
+
+
+@reads
+def validate_staffing_tables(departments: DataFrame, staff: DataFrame, projects: DataFrame,
+                             assignments: DataFrame, mode: str = "report") -> DataFrame:
+    """Every declared constraint of the staffing schema (keys, required
+    columns, references, row rules, allowed statuses) over the four related
+    tables; ``strict`` fails the run when any is broken."""
+    from relata.operators.tables import validate_tables
+    tables = {"departments": departments, "staff": staff, "projects": projects,
+              "assignments": assignments}
+    return validate_tables(tables, staffing_specs(), mode)

@@ -27,3 +27,8 @@ def completed_years(start, as_of: _dt.date | str) -> Column:
     not_reached = (F.month(s) > as_of.month) | (
         (F.month(s) == as_of.month) & (F.dayofmonth(s) > as_of.day))
     return (F.lit(as_of.year) - F.year(s) - F.when(not_reached, 1).otherwise(0)).cast("int")
+
+
+def days_before(ts, days: int) -> Column:
+    """``ts - INTERVAL 'n days'`` as an exact day-time interval."""
+    return _col(ts) - F.make_dt_interval(F.lit(days))

@@ -65,6 +65,20 @@ class WritableView:
     def accepted(self, rows: DataFrame) -> DataFrame:
         return rows.filter(F.coalesce(self.predicate, F.lit(False)))
 
+    def insert(self, rows: DataFrame, spec) -> DataFrame:
+        """Rows inserted through the view, as base-table rows: columns the
+        view hides take the base table's defaults (``spec`` is its
+        :class:`relata.operators.tables.TableSpec`). With the check option,
+        raises when a row would not be visible through the view."""
+        from relata.operators.constraints import ConstraintViolation
+        from relata.operators.tables import apply_defaults
+        full = apply_defaults(rows.select(*[c for c in self.columns if c in rows.columns]), spec)
+        if self.check_option:
+            bad = self.rejected(full).limit(5).collect()
+            if bad:
+                raise ConstraintViolation(f"rows violate the view's check option: {bad}")
+        return full
+
     def update(self, base: DataFrame, where: Column, assignments: dict[str, Column]) -> DataFrame:
         """An update through the view changes only base rows the view shows."""
         return update_where(base, self.predicate & where, assignments)

@@ -38,6 +38,7 @@ def employee_details(staff: DataFrame, departments: DataFrame) -> DataFrame:
     and only appends, as a view replacement must."""
     first = staff.join(departments, "dept_id").select(
         "emp_id", full_name().alias("emp_name"), "salary", "dept_id", "dept_name", "location")
+    staff.sparkSession.catalog.dropTempView("employee_details")
     publish_view(first, "employee_details")
     return publish_view(employee_details_view(staff, departments), "employee_details")
 

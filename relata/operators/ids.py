@@ -33,3 +33,38 @@ def assign_serial(df: DataFrame, order: list[str], out: str = "serial",
         out_df = out_df.crossJoin(F.broadcast(b))
     return out_df.withColumn(out, (base + F.col("_off") + F.col("_pos")).cast("bigint")) \
                  .drop("_range", "_off", "_pos", "_base")
+
+
+def weight_before(df: DataFrame, group: list[str], order_col: str, weight: str, out: str,
+                  descending: bool = False, nulls_first: bool = True,
+                  partitions: int | None = None) -> DataFrame:
+    """Add ``out``: the sum of ``weight`` over the rows of the same ``group``
+    that come before the row in ``order_col`` order. ``order_col`` must be
+    unique within a group (NULL counts as one value, placed first or last).
+
+    Rows are range-partitioned on (group, order_col), so a group holding a
+    third of the data is split over many tasks instead of one window
+    partition. Each range sums its own rows; a small table of per-(range,
+    group) totals supplies what the earlier ranges of the group contribute.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    c = F.col(order_col)
+    if descending:
+        key = c.desc_nulls_first() if nulls_first else c.desc_nulls_last()
+    else:
+        key = c.asc_nulls_first() if nulls_first else c.asc_nulls_last()
+    ranged = df.repartitionByRange(n, *[F.col(g).asc_nulls_first() for g in group], key) \
+               .withColumn("_range", F.spark_partition_id())
+    totals = ranged.groupBy("_range", *group).agg(F.sum(weight).alias("_t"))
+    earlier = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(F.col("_range").alias("_o_range"),
+                            *[F.col(g).alias(f"_o_{g}") for g in group],
+                            F.coalesce(F.sum("_t").over(earlier), F.lit(0)).alias("_off"))
+    local = Window.partitionBy("_range", *group).orderBy(key) \
+                  .rowsBetween(Window.unboundedPreceding, -1)
+    with_local = ranged.withColumn("_in_range", F.coalesce(F.sum(weight).over(local), F.lit(0)))
+    on = [F.col("_range") == F.col("_o_range")] + [F.col(g).eqNullSafe(F.col(f"_o_{g}")) for g in group]
+    joined = with_local.join(offsets, on)
+    return joined.withColumn(out, F.col("_off") + F.col("_in_range")) \
+                 .drop("_range", "_in_range", "_off", "_o_range", *[f"_o_{g}" for g in group])

@@ -68,17 +68,19 @@ FROM ledger_txns l LEFT JOIN r ON r.currency = l.currency
 def customer_balance_summary(bank_customers: DataFrame, bank_accounts: DataFrame,
                              fx_rates: DataFrame) -> DataFrame:
     """Each account of a known customer with its balance in KZT and the
-    customer's KZT total (NULL values skipped). The total is a grouped sum
-    joined back on customer_id."""
+    customer's KZT total (NULL values skipped). The total is a partially
+    aggregated grouped sum joined back on customer_id, so a customer with
+    very many accounts is not one window partition."""
     accts = with_rate(bank_accounts.select("account_id", "customer_id", "account_number",
                                            "currency", "balance"),
                       "currency", rates_into(fx_rates), "_rate")
     rows = accts.join(bank_customers.select("customer_id", "full_name", "iin"), "customer_id") \
                 .withColumn("balance_kzt", convert("balance", "_rate"))
-    w = Window.partitionBy("customer_id")
-    return rows.select("customer_id", "account_id", "full_name", "iin", "account_number",
-                       "currency", "balance", "balance_kzt",
-                       F.sum("balance_kzt").over(w).cast("decimal(38,8)").alias("total_kzt"))
+    totals = rows.groupBy("customer_id").agg(
+        F.sum("balance_kzt").cast("decimal(38,8)").alias("total_kzt"))
+    return rows.join(totals, "customer_id").select(
+        "customer_id", "account_id", "full_name", "iin", "account_number", "currency", "balance",
+        "balance_kzt", "total_kzt")
 
 
 CUSTOMER_BALANCE_SUMMARY_SQL = f"""

@@ -529,10 +529,10 @@ def salary_rank_in_dept(staff: DataFrame, departments: DataFrame,
     the department value, salary descending with NULLs first.
 
     The rank is computed without a window over a whole department: rows are
-    counted per (department, salary) and the rank of a salary is one plus the
-    rows ranked before it, a running sum over the distinct salaries of a
-    department only. A large department therefore never sorts all of its rows
-    in one task.
+    counted per (department, salary), and the rank of a salary is one plus
+    the rows ranked before it, summed over range partitions of (department,
+    salary) with per-range offsets. A large department is therefore spread
+    over several tasks instead of sorting in one.
     """
     per_person = assignments.groupBy("employee_id").agg(
         F.count(F.lit(1)).alias("n_rows"), F.sum("hours_worked").alias("h"),
@@ -543,13 +543,12 @@ def salary_rank_in_dept(staff: DataFrame, departments: DataFrame,
         F.greatest(F.coalesce(F.col("n_rows"), F.lit(0)), F.lit(1)).alias("n_rows"),
         round_half_up(F.try_divide(F.col("h"), F.col("nh")), 2, "decimal(9,2)")
         .alias("avg_hours_worked"))
+    from relata.operators.ids import weight_before
     per_salary = people.groupBy("department", "salary").agg(F.sum("n_rows").alias("c"))
-    order = F.col("salary").desc_nulls_first()
-    w = Window.partitionBy("department").orderBy(order) \
-              .rowsBetween(Window.unboundedPreceding, -1)
-    ranks = per_salary.select(
-        F.col("department").alias("_r_dep"), F.col("salary").alias("_r_sal"),
-        (F.coalesce(F.sum("c").over(w), F.lit(0)) + 1).cast("int").alias("dept_salary_rank"))
+    before = weight_before(per_salary, ["department"], "salary", "c", "_before",
+                           descending=True, nulls_first=True)
+    ranks = before.select(F.col("department").alias("_r_dep"), F.col("salary").alias("_r_sal"),
+                          (F.col("_before") + 1).cast("int").alias("dept_salary_rank"))
     ranked = people.join(ranks, F.col("department").eqNullSafe(F.col("_r_dep")) &
                          F.col("salary").eqNullSafe(F.col("_r_sal")))
     # One output row per joined assignment row.

@@ -25,15 +25,13 @@ def salary_raise_where(staff: DataFrame, departments: DataFrame) -> DataFrame:
     Writes the new staff table and returns old and new salary per row."""
     it = departments.filter(F.col("dept_name") == "IT").select(
         F.col("dept_id").alias("_it")).distinct().withColumn("_is_it", F.lit(True))
-    flagged = staff.join(it, staff["dept_id"] == it["_it"], "left") \
-                   .withColumn("old_salary", F.col("salary"))
+    flagged = staff.join(it, staff["dept_id"] == it["_it"], "left")
     raised = update_where(flagged, F.col("_is_it"),
                           {"salary": F.round(F.col("salary") * F.lit(Decimal("1.10")), 2)})
-    stored = commit_table_set(staff.sparkSession, {
-        "staff": raised.select(*staff.columns),
-        "salary_changes": raised.select("emp_id", "old_salary", "salary"),
-    }, "salary_raise")
-    return stored["salary_changes"]
+    stored = commit_table_set(staff.sparkSession, {"staff": raised.select(*staff.columns)},
+                              "salary_raise")
+    old = staff.select("emp_id", F.col("salary").alias("old_salary"))
+    return stored["staff"].join(old, "emp_id").select("emp_id", "old_salary", "salary")
 
 
 SALARY_RAISE_WHERE_SQL = """
@@ -53,12 +51,10 @@ def dissolve_departments_set_null(departments: DataFrame, projects: DataFrame,
     gone = departments.join(projects.select("dept_id"), "dept_id", "left_anti").select("dept_id")
     new_departments = departments.join(gone, "dept_id", "left_anti")
     new_staff = delete_set_null(staff, "dept_id", gone, "dept_id")
-    changes = staff.select("emp_id", F.col("dept_id").alias("old_dept_id")).join(
-        new_staff.select("emp_id", "dept_id"), "emp_id")
     stored = commit_table_set(staff.sparkSession, {
-        "departments": new_departments, "staff": new_staff, "staff_changes": changes,
-    }, "dissolve_departments")
-    return stored["staff_changes"].select("emp_id", "old_dept_id", "dept_id")
+        "departments": new_departments, "staff": new_staff}, "dissolve_departments")
+    old = staff.select("emp_id", F.col("dept_id").alias("old_dept_id"))
+    return stored["staff"].join(old, "emp_id").select("emp_id", "old_dept_id", "dept_id")
 
 
 DISSOLVE_DEPARTMENTS_SET_NULL_SQL = """

@@ -18,7 +18,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from relata.functions.money import convert, rates_from, rates_into, with_rate
+from relata.functions.money import convert, rates_into, with_rate
 from relata.operators.fold import ordered_fold
 from relata.sources import reads
 

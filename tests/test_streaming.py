@@ -70,3 +70,18 @@ def test_transfer_stream_matches_batch(spark, sf0001, tmp_path):
                                       files_per_trigger=3)
     batch = transfers.process_transfers.from_tables(spark, sf0001)
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
+
+
+def test_transfer_stream_restart_decides_each_request_once(spark, sf0001, tmp_path):
+    parts, live = str(tmp_path / "parts"), str(tmp_path / "live")
+    _split(os.path.join(sf0001, "transfer_requests.parquet"), parts, "transfer_requests", 3)
+    ck, state = str(tmp_path / "ck"), str(tmp_path / "state")
+    _stage(parts, live, 1)
+    first = ls.run_transfer_stream(spark, live, sf0001, ck, state).count()
+    _stage(parts, live, 3)
+    out = ls.run_transfer_stream(spark, live, sf0001, ck, state, files_per_trigger=1)
+    ids = [r.request_id for r in out.select("request_id").collect()]
+    total = spark.read.parquet(os.path.join(sf0001, "transfer_requests.parquet")) \
+                 .select("request_id").distinct().count()
+    assert 0 < first < total
+    assert len(ids) == len(set(ids)) == total

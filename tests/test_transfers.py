@@ -178,3 +178,11 @@ def test_rerun_decides_nothing_twice(spark, tmp_path):
     # Completed transfers get unique new transaction ids across runs.
     tx = [r.transaction_id for r in decided.filter("outcome = 'completed'").select("transaction_id").collect()]
     assert len(tx) == len(set(tx)) and min(tx) > 3
+
+
+def test_ingest_rerun_writes_the_same_rows(spark, sf0001):
+    first = sorted(map(tuple, transfers.ingest_transfer_requests.from_tables(spark, sf0001).collect()), key=repr)
+    second = sorted(map(tuple, transfers.ingest_transfer_requests.from_tables(spark, sf0001).collect()), key=repr)
+    assert first == second
+    ids = [r[0] for r in first]
+    assert len(ids) == len(set(ids))

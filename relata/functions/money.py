@@ -7,7 +7,8 @@ cross rates are derived. Codes compare exactly. A same-currency conversion is
 
 The latest-rate dimension holds one row per currency pair present in the
 rate history, a size fixed by the number of currency codes rather than by
-ledger volume, so it is the one table these jobs broadcast explicitly.
+ledger volume, so it is the one table these jobs broadcast explicitly, after
+a row count confirms it is small.
 """
 
 from __future__ import annotations
@@ -46,9 +47,11 @@ def with_rate(df: DataFrame, currency_col: str, rates: DataFrame, out: str,
               identity: str = HOME_CURRENCY) -> DataFrame:
     """Attach ``out``: 1 when ``currency_col`` equals ``identity``, else the
     rate for that exact code from ``rates`` (``currency, rate``), else NULL.
+    ``rates`` is broadcast only when a count shows it is small.
     """
-    r = F.broadcast(rates.select(F.col("currency").alias(f"_{out}_cur"),
-                                 F.col("rate").alias(f"_{out}_rate")))
+    from relata.operators.joins import broadcast_if_small
+    r = broadcast_if_small(rates.select(F.col("currency").alias(f"_{out}_cur"),
+                                        F.col("rate").alias(f"_{out}_rate")))
     j = df.join(r, F.col(currency_col) == F.col(f"_{out}_cur"), "left")
     rate = F.when(F.col(currency_col) == identity, F.lit(1).cast("decimal(18,6)")) \
             .otherwise(F.col(f"_{out}_rate"))

@@ -10,6 +10,19 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Largest frame, in rows, that a lookup join broadcasts: about 4 MB of
+# narrow (code, value) rows, well inside the default broadcast limit.
+BROADCAST_MAX_ROWS = 100_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` with a broadcast hint when it holds at most ``max_rows`` rows,
+    else ``df`` as it is, left to a shuffle join. The check counts at most
+    ``max_rows + 1`` rows, so it stays cheap whatever the frame's size."""
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
+
 
 def natural_join(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
     """Join on every column name the two sides share, each shared column

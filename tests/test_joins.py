@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from relata.functions.dates import days_before
 from relata.operators.constraints import ConstraintViolation
-from relata.operators.joins import full_join_as_union, left_join_using_both_keys, natural_join, orphans
+from relata.operators.joins import (broadcast_if_small, full_join_as_union, left_join_using_both_keys,
+                                   natural_join, orphans)
 from relata.operators.views import WritableView
 from relata.sources import Tables
 from relata.sources.specs import staffing_specs
@@ -21,6 +22,21 @@ def test_natural_join_without_shared_columns_is_a_product(spark):
     assert natural_join(a, b).count() == 6
 
 
+def _joined_plan(spark, lookup) -> str:
+    facts = spark.range(1000).withColumn("k", F.col("id") % 3)
+    return facts.join(lookup, "k")._jdf.queryExecution().executedPlan().toString()
+
+
+def test_broadcast_only_below_the_row_bound(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lookup = spark.createDataFrame([(0, "a"), (1, "b"), (2, "c")], "k long, v string")
+        assert "BroadcastHashJoin" in _joined_plan(spark, broadcast_if_small(lookup, max_rows=3))
+        assert "BroadcastHashJoin" not in _joined_plan(spark, broadcast_if_small(lookup, max_rows=2))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_left_using_keeps_both_keys(spark, sf001):
     t = Tables(spark, sf001)
     j = left_join_using_both_keys(t.staff.select("emp_id", "dept_id"),

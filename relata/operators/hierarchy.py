@@ -1,15 +1,20 @@
 """Transitive closure of a parent relation with shortest depths.
 
-Path doubling: the relation R of (node, ancestor, depth) pairs known so far
-is joined with itself on ``R1.ancestor = R2.node``, which adds every pair
-reachable through one intermediate known pair, and each pair keeps its
-smallest depth. After round i every pair whose shortest path has at most
-2^i edges is present with its true depth, so a hierarchy of depth d needs
-about log2(d) + 1 rounds. The loop stops when a round adds no pair; any
-longer shortest path would have a sub-path one edge longer than the bound,
-which the round would have found. Each round's result is stored with a
-reliable checkpoint in the shared folder (spark.checkpoint.dir), keeping lineage one round deep.
-Cycles are harmless: a node reaching itself is dropped.
+Semi-naive path doubling. ``known`` holds (node, ancestor, depth) pairs at
+their shortest depth; after round i it holds exactly the pairs whose
+shortest path has at most 2^i edges. A shortest path of length L in
+(2^i, 2^(i+1)] splits into a prefix of exactly 2^i edges, which was found in
+round i (the ``fresh`` pairs), and a remainder of at most 2^i edges, which is
+in ``known``. So each round joins only the previous round's fresh pairs with
+``known`` instead of ``known`` with itself, keeps the smallest depth per
+pair, and drops pairs already known (those have a shorter depth). A
+hierarchy of depth d needs about log2(d) + 1 rounds, and the join work per
+round is proportional to the pairs found in the round before. The loop stops
+when a round finds no new pair. Each round's fresh pairs are stored once with
+a reliable checkpoint in the shared folder (spark.checkpoint.dir); ``known``
+is the union of those stored rounds, so lineage stays one round deep and no
+round rewrites the pairs found before it. Cycles are harmless: a node
+reaching itself is dropped.
 """
 
 from __future__ import annotations
@@ -29,17 +34,15 @@ def transitive_closure(edges: DataFrame, child: str = "child", parent: str = "pa
              .filter(F.col("node") != F.col("ancestor")).distinct()
              .withColumn("depth", F.lit(1)))
     known = known.checkpoint()
-    size = known.count()
+    fresh = known
     for _ in range(max_rounds):
-        a = known.select("node", F.col("ancestor").alias("_mid"), F.col("depth").alias("_d1"))
-        b = known.select(F.col("node").alias("_mid"), F.col("ancestor"), F.col("depth").alias("_d2"))
-        longer = a.join(b, "_mid").select("node", "ancestor", (F.col("_d1") + F.col("_d2")).alias("depth"))
-        merged = (known.unionByName(longer).filter(F.col("node") != F.col("ancestor"))
-                  .groupBy("node", "ancestor").agg(F.min("depth").alias("depth")))
-        merged = merged.checkpoint()
-        new_size = merged.count()
-        known = merged
-        if new_size == size:
+        a = fresh.select("node", F.col("ancestor").alias("_mid"), F.col("depth").alias("_d1"))
+        b = known.select(F.col("node").alias("_mid"), "ancestor", F.col("depth").alias("_d2"))
+        longer = (a.join(b, "_mid").filter(F.col("node") != F.col("ancestor"))
+                  .groupBy("node", "ancestor").agg(F.min(F.col("_d1") + F.col("_d2")).alias("depth")))
+        fresh = longer.join(known.select("node", "ancestor"), ["node", "ancestor"], "left_anti")
+        fresh = fresh.checkpoint()
+        if fresh.isEmpty():
             return known
-        size = new_size
+        known = known.unionByName(fresh)
     raise RuntimeError("closure did not converge")

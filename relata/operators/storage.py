@@ -7,11 +7,34 @@ readers see all of a set's tables change together or none of them.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relata.session import new_output_dir
 
+# Most table writes submitted to the scheduler at once by write_tables.
+CONCURRENT_WRITES = 4
+
+
+def write_tables(frames: dict[str, DataFrame]) -> None:
+    """Write each ``path: df`` pair as Parquet (failing when the path
+    exists), submitting up to ``CONCURRENT_WRITES`` jobs at once so that
+    small tables of a set write while a large one still holds the cluster.
+    Returns after every write has finished; the first failure is raised."""
+    def write(item):
+        path, df = item
+        df.write.mode("errorifexists").parquet(path)
+
+    if len(frames) <= 1:
+        for item in frames.items():
+            write(item)
+        return
+    with ThreadPoolExecutor(max_workers=min(CONCURRENT_WRITES, len(frames))) as pool:
+        for done in [pool.submit(write, item) for item in frames.items()]:
+            done.result()
+
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists",
                 partition_by: list[str] | None = None) -> DataFrame:
@@ -34,10 +57,8 @@ def commit_table_set(spark: SparkSession, tables: dict[str, DataFrame],
     :func:`read_table_set`.
     """
     root = new_output_dir(spark, label)
-    paths = {}
-    for name, df in tables.items():
-        paths[name] = f"{root}/{name}"
-        df.write.mode("errorifexists").parquet(paths[name])
+    paths = {name: f"{root}/{name}" for name in tables}
+    write_tables({paths[name]: df for name, df in tables.items()})
     manifest = spark.createDataFrame(sorted(paths.items()), "table_name string, path string")
     manifest.coalesce(1).write.mode("errorifexists").json(f"{root}/_manifest")
     return read_table_set(spark, root, {n: df.schema for n, df in tables.items()})

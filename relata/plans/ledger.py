@@ -21,7 +21,7 @@ from relata.functions.money import (convert, latest_rates, rates_from, rates_int
 from relata.operators.constraints import (duplicate_key_rows, enforce, foreign_key_violations,
                                           in_list_violations, union_violations)
 from relata.operators.ids import assign_serial
-from relata.operators.storage import commit_table_set
+from relata.operators.storage import commit_table_set, write_tables
 from relata.session import new_output_dir
 from relata.sources import reads
 from relata.sources.specs import CUSTOMER_STATUSES
@@ -480,11 +480,10 @@ def reconcile(source: DataFrame, copy: DataFrame) -> DataFrame:
 def snapshot_tables(tables: dict[str, DataFrame], dest: str) -> DataFrame:
     """Copy each table (with its schema) below ``dest`` and reconcile every
     copy with its source. The copy is independent of later source writes."""
+    write_tables({f"{dest}/{name}": df for name, df in tables.items()})
     reports = []
     for name, df in tables.items():
-        path = f"{dest}/{name}"
-        df.write.mode("errorifexists").parquet(path)
-        copy = df.sparkSession.read.schema(df.schema).parquet(path)
+        copy = df.sparkSession.read.schema(df.schema).parquet(f"{dest}/{name}")
         reports.append(reconcile(df, copy).select(F.lit(name).alias("table_name"), "*"))
     out = reports[0]
     for r in reports[1:]:

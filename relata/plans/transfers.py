@@ -304,3 +304,32 @@ def audit_transfer_outcomes(transfer_requests: DataFrame, payroll_batches: DataF
                         .withColumn("decided_at", F.lit(as_of).cast("timestamp_ntz")),
                         new_output_dir(spark, "payroll_outcomes"))
     return number_audit_rows(transfer_audit_rows(outcomes).unionByName(payroll_audit_rows(items)))
+
+
+@reads
+def transfer_requests_late_arrivals(transfer_requests: DataFrame) -> DataFrame:
+    """Requests whose ``requested_at`` is earlier than that of some request
+    with a smaller id from the same sending account, with the latest such
+    earlier-id time. Decisions follow (requested_at, request_id), so these
+    are the requests the fold puts before ones that were numbered first;
+    their count sizes how much reordering the load absorbs. Each request
+    counts once; a NULL sender is one group. The running maximum is taken
+    over range partitions, so a sender holding a large share of all
+    requests is split over many tasks."""
+    from relata.operators.ids import value_before
+    reqs = transfer_requests.select("request_id", "from_account", "requested_at") \
+                            .dropDuplicates(["request_id"])
+    with_prior = value_before(reqs, ["from_account"], "request_id", "requested_at",
+                              "latest_earlier_at", "max")
+    return with_prior.filter(F.col("latest_earlier_at") > F.col("requested_at")) \
+                     .select("request_id", "from_account", "requested_at", "latest_earlier_at")
+
+
+TRANSFER_REQUESTS_LATE_ARRIVALS_SQL = """
+SELECT request_id, from_account, requested_at, latest_earlier_at
+FROM (SELECT request_id, from_account, requested_at,
+             MAX(requested_at) OVER (PARTITION BY from_account ORDER BY request_id
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest_earlier_at
+      FROM (SELECT DISTINCT request_id, from_account, requested_at FROM transfer_requests))
+WHERE latest_earlier_at > requested_at
+"""

@@ -6,8 +6,9 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from relata.operators.ids import assign_serial, weight_before
+from relata.operators.ids import assign_serial, value_before, weight_before
 
 
 def _data(spark):
@@ -39,6 +40,28 @@ def test_weight_before_matches_brute_force(spark, parts):
     assert got == want
 
 
+@pytest.mark.parametrize("parts", [1, 3, 8])
+def test_max_before_matches_brute_force(spark, parts):
+    rows, df = _data(spark)
+    # Some weights are NULL: a maximum skips them and is NULL over no value.
+    df = df.withColumn("w", F.when(F.col("id") % 7 == 0, None).otherwise(F.col("w")))
+    w = {r[0]: (None if r[0] % 7 == 0 else r[3]) for r in rows}
+    got = {r.id: r.before for r in value_before(df, ["grp"], "v", "w", "before", "max",
+                                                nulls_first=True, partitions=parts).collect()}
+
+    def order_key(v):
+        return (0, 0) if v is None else (1, v)
+
+    def max_or_none(vals):
+        vals = [v for v in vals if v is not None]
+        return max(vals) if vals else None
+
+    want = {r[0]: max_or_none(w[o[0]] for o in rows
+                              if o[1] == r[1] and order_key(o[2]) < order_key(r[2]))
+            for r in rows}
+    assert got == want
+
+
 @pytest.mark.parametrize("parts", [1, 4, 9])
 def test_assign_serial_is_a_dense_order(spark, parts):
     rows, df = _data(spark)

@@ -50,6 +50,13 @@ def rebalanced(slot_map: dict[tuple[int, int], int], sizes: dict[tuple[int, int]
     shards take them. Only a slot above a hundredth of a shard is moved in
     parts. ``shards`` may be more than the map had before.
     """
+    for _ in range(3):  # later passes even out what a large slot upset
+        slot_map = _moved_once(slot_map, sizes, shards)
+    return slot_map
+
+
+def _moved_once(slot_map: dict[tuple[int, int], int], sizes: dict[tuple[int, int], int],
+                shards: int) -> dict[tuple[int, int], int]:
     mean = sum(sizes.values()) / shards
     units: dict[tuple, int] = {}
     whole: dict[int, int] = {}

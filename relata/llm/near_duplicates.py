@@ -3,16 +3,17 @@
 A document is its set of five-word shingles, and a signature of
 ``COORDINATES`` minima stands for the set. Signatures are posted under each
 coordinate-value pair. Documents as alike as ``LIKENESS`` agree on at least
-``MATCHES`` coordinates (they miss that about once in a million pairs), so
+``MATCHES`` coordinates (one such pair in 50,000 at the limit misses that), so
 
 * a document with fewer shared pairs than that has no partner (skipping),
 * and of the others only the rarest pairs need posting: two signatures with
   enough matches must meet in those prefixes.
 
-In a posting list, members are first compared with a few pivots. That joins
-large groups of copies with a number of comparisons that follows their size;
-then only members of a list that are still in different groups are compared.
-Links are confirmed on full shingle sets.
+In a posting list, members are first compared with two pivots. That joins
+large groups of copies with a number of comparisons that follows their size.
+What is still apart in one list is joined exactly, by the rarest shingles of
+the full sets, where only a pair that can be alike enough becomes a row.
+Every link is confirmed on full shingle sets.
 
 Defined results: equal sets are one node, so exact copies cost nothing; a
 text without words is linked with nothing; fewer than five words count as one
@@ -35,9 +36,8 @@ from relata.sources.tables import read_table
 
 WORDS = 5
 LIKENESS = 75  # percent
-COORDINATES = 32
-MATCHES = 12
-PIVOTS = 3
+COORDINATES = 64
+MATCHES = 33
 
 _SKETCH = pa.schema([("row", pa.int64()), ("doc_id", pa.int64()), ("n_shingles", pa.int64()),
                      ("node", pa.int64()), ("signature", pa.list_(pa.int32()))])
@@ -123,49 +123,76 @@ def _postings(nodes: DataFrame) -> DataFrame:
     return pairs.join(shared, "pair").groupBy("node") \
                 .agg(F.sort_array(F.collect_list(F.struct("n", "pair"))).alias("held")) \
                 .where(F.size("held") >= MATCHES) \
-                .select("node", F.explode(F.slice("held", F.lit(1), prefix)).alias("h")) \
-                .select("node", "h.pair")
+                .select("node", F.aggregate("held", F.lit(0).cast("bigint"), lambda sum, h: sum + h.n).alias("weight"),
+                        F.explode(F.slice("held", F.lit(1), prefix)).alias("h")) \
+                .select("node", "weight", "h.pair")
 
 
 def _pivot_pairs(postings: DataFrame) -> DataFrame:
-    """Every member of a posting list with a few pivots of the list."""
-    pivots = postings.groupBy("pair").agg(*[
-        F.min(F.struct(F.xxhash64("node", F.lit(i)), "node")).alias(f"p{i}") for i in range(PIVOTS)])
-    listed = pivots.select("pair", F.explode(F.array_distinct(F.array(*[F.col(f"p{i}.node") for i in range(PIVOTS)]))).alias("pivot"))
+    """Every member of a posting list with two pivots of the list: one by
+    hash, and the one whose signature is shared most, which in a group of
+    edited copies is the text that they were made from."""
+    pivots = postings.groupBy("pair").agg(F.max(F.struct("weight", "node")).alias("shared"),
+                                          F.min(F.struct(F.xxhash64("node"), "node")).alias("hashed"))
+    listed = pivots.select("pair", F.explode(F.array_distinct(F.array("shared.node", "hashed.node"))).alias("pivot"))
     return postings.join(listed, "pair").where("node <> pivot") \
                    .select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct()
 
 
-def _open_pairs(postings: DataFrame, groups: DataFrame) -> DataFrame:
-    """Members of one posting list that are in different groups. The largest
-    group of a list is met by all others, never by itself."""
-    held = postings.join(groups, "node", "left") \
-                   .withColumn("label", F.coalesce("label", F.xxhash64("node")))
-    sizes = held.groupBy("pair", "label").agg(F.count(F.lit(1)).alias("n"))
-    largest = sizes.groupBy("pair").agg(F.max(F.struct("n", "label")).alias("m"), F.count(F.lit(1)).alias("groups")) \
-                   .where("groups > 1").select("pair", F.col("m.label").alias("_largest"))
-    mixed_lists = held.join(largest, "pair")
-    others = mixed_lists.where("label <> _largest").select("pair", F.col("node").alias("_node"), F.col("label").alias("_label"))
-    return mixed_lists.join(others, "pair").where("label <> _label and (label = _largest or node < _node)") \
-                      .select(F.least("node", "_node").alias("a"), F.greatest("node", "_node").alias("b")).distinct()
-
-
-def _confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs that match on enough coordinates and whose full sets are as
-    alike as ``LIKENESS``."""
+def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs whose full sets are as alike as ``LIKENESS``."""
+    for side in ("a", "b"):
+        pairs = pairs.join(sets.select(F.col("node").alias(side), F.col("shingles").alias(f"s{side}")), side)
+    common = F.size(F.array_intersect("sa", "sb"))
+    return pairs.where(100 * common >= LIKENESS * (F.size("sa") + F.size("sb") - common)).select("a", "b")
+
+
+def _matching(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The pairs whose signatures have enough matches."""
     for side in ("a", "b"):
         pairs = pairs.join(nodes.select(F.col("node").alias(side), F.col("signature").alias(f"s{side}"),
-                                        F.col("n_shingles").alias(f"n{side}"), F.col("row").alias(f"r{side}")), side)
+                                        F.col("n_shingles").alias(f"n{side}")), side)
     matches = F.aggregate(F.zip_with("sa", "sb", lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, x: n + x)
-    smaller, larger = F.least("na", "nb"), F.greatest("na", "nb")
-    alike = materialize(pairs.where((100 * smaller >= LIKENESS * larger) & (matches >= MATCHES))
-                             .select("a", "b", "na", "nb", "ra", "rb"), "near-duplicates")
-    needed = alike.select(F.col("ra").alias("row")).union(alike.select("rb")).distinct()
-    sets = materialize(_sets(docs.join(needed, "row", "left_semi")), "near-duplicates")
-    both = alike.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("sa")), "a") \
-                .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("sb")), "b")
-    common = F.size(F.array_intersect("sa", "sb"))
-    return both.where(100 * common >= LIKENESS * (F.col("na") + F.col("nb") - common)).select("a", "b")
+    return pairs.where((100 * F.least("na", "nb") >= LIKENESS * F.greatest("na", "nb")) & (matches >= MATCHES)) \
+                .select("a", "b")
+
+
+def _still_apart(postings: DataFrame, groups: DataFrame) -> DataFrame:
+    """``node`` and group ``label`` of the members of those posting lists
+    that hold more than one group."""
+    held = postings.select("pair", "node").join(groups, "node", "left") \
+                   .withColumn("label", F.coalesce("label", F.xxhash64("node")))
+    open_lists = held.groupBy("pair").agg(F.min("label").alias("lo"), F.max("label").alias("hi")) \
+                     .where("lo <> hi").select("pair")
+    return held.join(open_lists, "pair", "left_semi").select("node", "label").distinct()
+
+
+def _set_pairs(apart: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs of different groups that may be alike enough, none left out.
+
+    Shingles stand in order of frequency. Of two alike sets, the larger has
+    the first common shingle among its first quarter and the smaller among
+    its first seventh; and from there on both hold enough for the likeness.
+    """
+    held = sets.join(apart, "node").select("node", "label", F.size("shingles").alias("n"),
+                                           F.explode("shingles").alias("shingle"))
+    shared = held.groupBy("shingle").agg(F.count(F.lit(1)).alias("times")).where("times > 1")
+    alone = F.col("n") - F.size("common")
+    first = held.join(shared, "shingle").groupBy("node", "label", "n") \
+        .agg(F.sort_array(F.collect_list(F.struct("times", "shingle"))).alias("common")) \
+        .withColumn("alone", alone) \
+        .withColumn("prefix", F.col("n") - F.ceil(F.col("n") * LIKENESS / 100) + 1 - F.col("alone")) \
+        .where("prefix > 0") \
+        .select("node", "label", "n", "alone", F.posexplode(F.expr("slice(common, 1, cast(prefix as int))")).alias("at", "c")) \
+        .select("node", "label", "n", (F.col("n") - F.col("alone") - F.col("at")).alias("left"), "c.shingle")
+    larger = first.select("shingle", *[F.col(c).alias(f"{c}_a") for c in ("node", "label", "n", "left")])
+    smaller = first.where(F.col("n") - F.col("left") <= F.col("n") - F.ceil(F.col("n") * 2 * LIKENESS / (100 + LIKENESS))) \
+                   .select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("node", "label", "n", "left")])
+    alike = F.expr(f"""label_a <> label_b and (n_a > n_b or n_a = n_b and node_a <> node_b)
+        and 100 * n_b >= {LIKENESS} * n_a
+        and {100 + LIKENESS} * least(left_a, left_b) >= {LIKENESS} * (n_a + n_b)""")
+    return larger.join(smaller, (larger["shingle"] == smaller["shingle"]) & alike) \
+                 .select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct()
 
 
 def grouped(docs: DataFrame) -> DataFrame:
@@ -176,8 +203,11 @@ def grouped(docs: DataFrame) -> DataFrame:
     nodes = materialize(sketches.where("n_shingles > 0").groupBy("node").agg(
         F.min(F.struct("row", "signature", "n_shingles")).alias("s")).select("node", "s.*"), "near-duplicates")
     postings = materialize(_postings(nodes), "near-duplicates")
-    links = materialize(_confirmed(_pivot_pairs(postings), nodes, docs), "near-duplicates")
-    more = _confirmed(_open_pairs(postings, components(links)), nodes, docs)
+    posted = postings.select("node").distinct().join(nodes, "node").select("row")
+    sets = materialize(_sets(docs.join(posted, "row", "left_semi")).dropDuplicates(["node"]), "near-duplicates")
+    links = materialize(_confirmed(_matching(_pivot_pairs(postings), nodes), sets), "near-duplicates")
+    more = materialize(_confirmed(_set_pairs(_still_apart(postings, components(links)), sets), sets),
+                       "near-duplicates")
     groups = components(links.union(more))
     named = sketches.join(groups, "node", "left").withColumn("label", F.coalesce("label", F.xxhash64("node")))
     smallest = named.where("n_shingles > 0").groupBy("label").agg(F.min("doc_id").alias("component_id"))

@@ -79,7 +79,7 @@ class TextEncoder:
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text as bytes (empty for NULL and empty texts)."""
-        texts = pc.fill_null(texts, "").cast(pa.large_string())
+        texts = pc.fill_null(texts.cast(pa.large_string()), "")
         ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
         out, start = [], 0
         while start < len(texts):

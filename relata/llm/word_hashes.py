@@ -48,7 +48,7 @@ _SPACE = _BYTES == 0
 def chunks(texts: pa.Array):
     """Cut an array of texts into slices of about ``CHUNK_BYTES``: pairs of
     the first index and a slice without NULLs."""
-    texts = pc.fill_null(texts, "").cast(pa.large_string())
+    texts = pc.fill_null(texts.cast(pa.large_string()), "")
     ends, start = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False)), 0
     while start < len(texts):
         base = ends[start - 1] if start else 0

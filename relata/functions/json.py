@@ -28,8 +28,9 @@ def json_text(v, path: str) -> Column:
 
 def json_decimal(v, path: str, dtype: str = "decimal(18,2)") -> Column:
     """A field read as an exact decimal from a JSON number or a numeric
-    string; NULL when absent or not numeric."""
-    return F.try_variant_get(_col(v), path, dtype)
+    string; NULL when absent or not numeric (``true`` is not 1)."""
+    kind = F.schema_of_variant(F.try_variant_get(_col(v), path, "variant"))
+    return F.when(kind != "BOOLEAN", F.try_variant_get(_col(v), path, dtype))
 
 
 def json_object_fields(c) -> Column:

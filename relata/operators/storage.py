@@ -10,7 +10,6 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from relata.session import new_output_dir
 
@@ -49,14 +48,15 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists",
 
 
 def commit_table_set(spark: SparkSession, tables: dict[str, DataFrame],
-                     label: str) -> dict[str, DataFrame]:
-    """Write several tables as one version and commit it with a manifest.
+                     label: str, root: str | None = None) -> dict[str, DataFrame]:
+    """Write several tables as one version and commit it with a manifest,
+    below ``root`` or a fresh folder.
 
     The manifest (table name to path) is written after every table, so a
     version without a manifest is incomplete and is ignored by
     :func:`read_table_set`.
     """
-    root = new_output_dir(spark, label)
+    root = root or new_output_dir(spark, label)
     paths = {name: f"{root}/{name}" for name in tables}
     write_tables({paths[name]: df for name, df in tables.items()})
     manifest = spark.createDataFrame(sorted(paths.items()), "table_name string, path string")
@@ -76,10 +76,6 @@ def read_table_set(spark: SparkSession, root: str, schemas=None) -> dict[str, Da
     return out
 
 
-def with_row_lit(df: DataFrame, name: str, value) -> DataFrame:
-    return df.withColumn(name, F.lit(value))
-
-
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Store ``df`` once as Parquet in a fresh folder under the shared folder
     and return the stored copy. Cuts lineage like a reliable checkpoint but

@@ -195,7 +195,8 @@ def insert_rows(table: DataFrame, new: DataFrame, spec: TableSpec,
         table.withColumn("_new", F.lit(False)))
     problems = table_violations(tagged.drop("_new"), spec, parents)
     fresh_keys = new.select(F.col(spec.id_col).cast("string").alias("row_key"))
-    bad = problems.join(fresh_keys, "row_key", "left_semi").limit(5).collect()
+    bad = new.filter(F.col(spec.id_col).isNull()).limit(5).collect() \
+        or problems.join(fresh_keys, "row_key", "left_semi").limit(5).collect()
     if bad:
         raise ConstraintViolation(f"insert into {spec.name} rejected: {bad}")
     return new, table.unionByName(new)

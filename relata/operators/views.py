@@ -80,7 +80,14 @@ class WritableView:
         return full
 
     def update(self, base: DataFrame, where: Column, assignments: dict[str, Column]) -> DataFrame:
-        """An update through the view changes only base rows the view shows."""
+        """An update through the view changes only base rows the view shows.
+        With the check option, raises when a changed row would leave it."""
+        from relata.operators.constraints import ConstraintViolation
+        if self.check_option:
+            changed = base.filter(self.predicate & where).withColumns(assignments)
+            bad = self.rejected(changed).limit(5).collect()
+            if bad:
+                raise ConstraintViolation(f"rows would leave the view: {bad}")
         return update_where(base, self.predicate & where, assignments)
 
 

@@ -23,9 +23,9 @@ def payroll_audit_rows(outcomes: DataFrame) -> DataFrame:
 
 def transfer_audit_rows(outcomes: DataFrame) -> DataFrame:
     """'transfer_completed' rows (record_id = new transaction id, payload
-    ``{"amount": n}``) and 'transfer_failed' rows (payload ``{"err": reason}``)."""
+    ``{"amount": n}`` as requested) and 'transfer_failed' rows (payload ``{"err": reason}``)."""
     done = F.col("outcome") == "completed"
-    payload = F.when(done, F.to_json(F.struct(F.col("amount_kzt").alias("amount")))) \
+    payload = F.when(done, F.to_json(F.struct("amount"))) \
                .otherwise(F.to_json(F.struct(F.col("reason").alias("err"))))
     return outcomes.select(
         F.lit(None).cast("bigint").alias("log_id"), F.lit("transactions").alias("table_name"),

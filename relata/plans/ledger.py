@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from relata.functions import calendar_day
@@ -472,7 +472,8 @@ def reconcile(source: DataFrame, copy: DataFrame) -> DataFrame:
                                         F.count_if(F.col("_side") == 1).alias("_src"),
                                         F.count_if(F.col("_side") == -1).alias("_cpy"))
     return per_row.agg(
-        F.sum("_src").cast("bigint").alias("source_rows"), F.sum("_cpy").cast("bigint").alias("copy_rows"),
+        F.coalesce(F.sum("_src"), F.lit(0)).cast("bigint").alias("source_rows"),
+        F.coalesce(F.sum("_cpy"), F.lit(0)).cast("bigint").alias("copy_rows"),
         F.coalesce(F.sum(F.when(F.col("_d") > 0, F.col("_d"))), F.lit(0)).cast("bigint").alias("missing_rows"),
         F.coalesce(F.sum(F.when(F.col("_d") < 0, -F.col("_d"))), F.lit(0)).cast("bigint").alias("extra_rows"))
 
@@ -523,3 +524,67 @@ SELECT request_id, COALESCE((SELECT MAX(transaction_id) FROM ledger_txns), 0)
        + ROW_NUMBER() OVER (ORDER BY requested_at, request_id) AS new_id
 FROM (SELECT DISTINCT request_id, requested_at FROM transfer_requests)
 """
+
+
+# ---------------------------------------------------------------- row rules and exchange differences
+
+@reads
+def check_ledger_row_rules(ledger_txns: DataFrame) -> DataFrame:
+    """Each ledger row with each row rule that it breaks: positive amounts,
+    completion times on completed rows only, known types and statuses."""
+    known = {"type_allowed": ("type", ["transfer", "salary", "deposit", "withdrawal", "fee"]),
+             "status_allowed": ("status", ["completed", "pending", "failed", "reversed"])}
+    broken = [F.when(F.col("amount") <= 0, F.lit("amount_positive")),
+              F.when(F.col("completed_at").isNotNull() & (F.col("status") != "completed"),
+                     F.lit("completed_at_allowed")),
+              *[F.when(~F.col(c).isin(allowed), F.lit(rule)) for rule, (c, allowed) in known.items()]]
+    return ledger_txns.select("transaction_id", F.explode(F.array_compact(F.array(*broken))).alias("rule"))
+
+
+CHECK_LEDGER_ROW_RULES_SQL = """
+SELECT transaction_id, 'amount_positive' AS rule FROM ledger_txns WHERE amount <= 0
+UNION ALL SELECT transaction_id, 'completed_at_allowed' FROM ledger_txns
+WHERE completed_at IS NOT NULL AND status <> 'completed'
+UNION ALL SELECT transaction_id, 'type_allowed' FROM ledger_txns
+WHERE type NOT IN ('transfer', 'salary', 'deposit', 'withdrawal', 'fee')
+UNION ALL SELECT transaction_id, 'status_allowed' FROM ledger_txns
+WHERE status NOT IN ('completed', 'pending', 'failed', 'reversed')
+"""
+
+
+@reads
+def fx_difference_report(ledger_txns: DataFrame, fx_rates: DataFrame) -> DataFrame:
+    """Exchange differences per currency and day: foreign-currency rows as
+    booked in KZT against their value at the rate in force at that moment.
+
+    Rates become periods that end where the next one starts, so each ledger
+    row meets one period of its currency and is summed straight away."""
+    starts = fx_rates.filter("to_currency = 'KZT'").groupBy("from_currency", "valid_from").agg(
+        F.max_by("rate", "rate_id").alias("rate"))
+    following = F.lead("valid_from").over(Window.partitionBy("from_currency").orderBy("valid_from"))
+    periods = starts.withColumn("valid_until", following)
+    booked = ledger_txns.filter("status = 'completed' and currency <> 'KZT' and amount_kzt is not null")
+    in_force = (booked["currency"] == periods["from_currency"]) & (booked["created_at"] >= periods["valid_from"]) \
+        & (periods["valid_until"].isNull() | (booked["created_at"] < periods["valid_until"]))
+    valued = booked.join(periods, in_force, "left")
+    rated = F.col("rate").isNotNull()
+    market = F.round(F.coalesce(F.sum(F.col("amount") * F.col("rate")), F.lit(Decimal(0))), 2)
+    sums = valued.groupBy("currency", F.to_date("created_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("n_txns"), F.count_if(~rated).alias("n_no_rate"),
+        F.coalesce(F.sum(F.when(rated, F.col("amount_kzt"))), F.lit(Decimal(0))).cast("decimal(28,2)").alias("booked_kzt"),
+        market.cast("decimal(28,2)").alias("market_kzt"))
+    return sums.withColumn("difference_kzt", (F.col("booked_kzt") - F.col("market_kzt")).cast("decimal(29,2)"))
+
+
+FX_DIFFERENCE_REPORT_SQL = """
+WITH valued AS (
+  SELECT t.currency, CAST(t.created_at AS DATE) AS day, t.amount, t.amount_kzt,
+         (SELECT r.rate FROM fx_rates r WHERE r.from_currency = t.currency AND r.to_currency = 'KZT'
+          AND r.valid_from <= t.created_at ORDER BY r.valid_from DESC, r.rate_id DESC LIMIT 1) AS rate
+  FROM ledger_txns t WHERE t.status = 'completed' AND t.currency <> 'KZT' AND t.amount_kzt IS NOT NULL),
+sums AS (
+  SELECT currency, day, COUNT(*) AS n_txns, COUNT(*) - COUNT(rate) AS n_no_rate,
+         COALESCE(SUM(amount_kzt) FILTER (WHERE rate IS NOT NULL), 0) AS booked_kzt,
+         ROUND(COALESCE(SUM(amount * rate), 0), 2) AS market_kzt FROM valued GROUP BY 1, 2)
+SELECT *, booked_kzt - market_kzt AS difference_kzt FROM sums
+"""

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from relata.functions import full_name, guarded_ratio, round_half_up
+from relata.operators.storage import commit_table_set
 from relata.operators.views import (MaterializedView, WritableView, publish_view,
                                     rename_view)
 from relata.plans.oracle import round_div
@@ -351,3 +352,27 @@ CHECK_VIEW_OPTION_SQL = """
 SELECT emp_id, dept_id FROM staff
 WHERE NOT COALESCE(dept_id = (SELECT MIN(dept_id) FROM departments WHERE dept_name = 'IT'), FALSE)
 """
+
+
+@reads
+def raise_through_checked_view(staff: DataFrame) -> DataFrame:
+    """Raise by 10% the salaries shown by a checked view of staff paid up to
+    60,000. A change that would take its row out of the view is refused, and
+    that row keeps its salary. Writes the new staff table."""
+    view = WritableView(staff.columns, F.col("salary") <= 60000)
+    raised = F.round(F.col("salary") * F.lit(Decimal("1.10")), 2).cast("decimal(10,2)")
+    stays = view.accepted(staff).select(
+        "emp_id", F.col("salary").alias("old_salary"), (raised <= 60000).alias("accepted"),
+        F.when(raised <= 60000, raised).otherwise(F.col("salary")).alias("salary"))
+    updated = staff.withColumn("salary", F.when(
+        (F.col("salary") <= 60000) & (raised <= 60000), raised).otherwise(F.col("salary")))
+    commit_table_set(staff.sparkSession, {"staff": updated}, "checked_raise")
+    return stays.select("emp_id", "old_salary", "salary", "accepted")
+
+
+RAISE_THROUGH_CHECKED_VIEW_SQL = """
+SELECT emp_id, salary AS old_salary,
+       CAST(CASE WHEN ROUND(salary * 1.10, 2) <= 60000 THEN ROUND(salary * 1.10, 2) ELSE salary END AS DECIMAL(10,2)) AS salary,
+       ROUND(salary * 1.10, 2) <= 60000 AS accepted
+FROM staff WHERE salary <= 60000
+"""

@@ -166,7 +166,7 @@ def process_payroll(payroll_batches: DataFrame, bank_customers: DataFrame,
     outcomes and committed together."""
     from relata.operators.storage import commit_table_set, write_table
     from relata.plans.ledger import apply_postings
-    from relata.plans.audit import payroll_audit_rows
+    from relata.plans.audit import number_audit_rows, payroll_audit_rows
     from relata.session import new_output_dir
 
     spark = payroll_batches.sparkSession
@@ -181,7 +181,7 @@ def process_payroll(payroll_batches: DataFrame, bank_customers: DataFrame,
     posted = apply_postings(bank_accounts, legs)
     tables = {
         "bank_accounts": posted.withColumn("balance", F.col("new_balance")).select(*bank_accounts.columns),
-        "audit_entries": payroll_audit_rows(outcomes),
+        "audit_entries": number_audit_rows(payroll_audit_rows(outcomes)),
     }
     if ledger_txns is not None:
         tables["ledger_txns"] = payroll_ledger_rows(

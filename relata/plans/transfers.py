@@ -192,10 +192,8 @@ def decide_and_store(transfer_requests: DataFrame, bank_accounts: DataFrame,
     """Decide the requests not yet decided below ``state_dir`` and store
     their outcomes (with new transaction ids for completed ones) once, in a
     new run folder. Returns the stored outcomes and the run folder."""
-    from pyspark import StorageLevel
-
     from relata.operators.ids import assign_serial
-    from relata.operators.storage import write_table
+    from relata.operators.storage import materialize, write_table
 
     earlier = read_decided(transfer_requests.sparkSession, state_dir)
     reqs = transfer_requests
@@ -205,17 +203,14 @@ def decide_and_store(transfer_requests: DataFrame, bank_accounts: DataFrame,
         max_id = max_id.unionByName(earlier.agg(F.max("transaction_id").alias("m"))) \
                        .agg(F.max("m").alias("m"))
     resolved = resolve_requests(reqs, bank_accounts, bank_customers, fx_rates)
-    # The fold is deterministic for a given input, so its result is kept in
-    # storage-level persistence (recomputed identically if blocks are lost)
-    # while the id numbering samples, counts and reads it.
-    decided = decide_transfers(resolved, ledger_txns, earlier).persist(StorageLevel.MEMORY_AND_DISK)
+    # Stored once in the shared folder: the id numbering reads it repeatedly.
+    decided = materialize(decide_transfers(resolved, ledger_txns, earlier), "transfer_decisions")
     done = assign_serial(decided.filter(F.col("outcome") == "completed"),
                          ["requested_at", "request_id"], "transaction_id", max_id)
     numbered = done.unionByName(decided.filter(F.col("outcome") != "completed")
                                 .withColumn("transaction_id", F.lit(None).cast("bigint")))
     run_dir = f"{state_dir}/run-{_run_label()}"
     outcomes = write_table(numbered, f"{run_dir}/outcomes")
-    decided.unpersist()
     return outcomes, run_dir
 
 
@@ -225,12 +220,12 @@ def run_transfers(transfer_requests: DataFrame, bank_accounts: DataFrame,
     """Decide the undecided requests and post them.
 
     Outcomes are stored once per run below ``state_dir``; balances, ledger
-    rows and audit rows are derived from the stored outcomes and committed
-    together, after which the run is marked committed. A rerun reads the
-    committed runs, skips requests already decided and counts their accepted
-    amounts as spent, so nothing is decided or posted twice. Audit rows get
-    log ids after ``audit_entries``' highest when it is given; otherwise
-    they are left for the audit log to number on append.
+    rows and audit rows are derived from them. The manifest of these tables,
+    written last, commits outcomes and postings at once: a run that stopped
+    before it never happened. A later run skips requests already decided,
+    counts their accepted amounts as spent, posts to the balances that the
+    last run left, and numbers audit rows after the last run's (or after
+    ``audit_entries``, or from 1).
     """
     from relata.operators.storage import commit_table_set
     from relata.plans.audit import number_audit_rows, transfer_audit_rows
@@ -241,16 +236,15 @@ def run_transfers(transfer_requests: DataFrame, bank_accounts: DataFrame,
     state_dir = state_dir or new_output_dir(spark, "transfers")
     outcomes, run_dir = decide_and_store(transfer_requests, bank_accounts, bank_customers,
                                          fx_rates, ledger_txns, state_dir)
-    posted = apply_postings(bank_accounts, transfer_postings(outcomes, bank_accounts, fx_rates))
-    audit = transfer_audit_rows(outcomes)
-    if audit_entries is not None:
-        audit = number_audit_rows(audit, audit_entries)
+    accounts = _latest_posting(spark, state_dir, "bank_accounts", bank_accounts)
+    posted = apply_postings(accounts, transfer_postings(outcomes, bank_accounts, fx_rates))
+    audit = number_audit_rows(transfer_audit_rows(outcomes),
+                              _latest_posting(spark, state_dir, "audit_entries", audit_entries))
     commit_table_set(spark, {
         "bank_accounts": posted.withColumn("balance", F.col("new_balance")).select(*bank_accounts.columns),
         "ledger_txns": transfer_ledger_rows(outcomes),
         "audit_entries": audit,
-    }, "transfer_posting")
-    spark.createDataFrame([(run_dir,)], "run_dir string").coalesce(1).write.json(f"{run_dir}/_committed")
+    }, "transfer_posting", f"{run_dir}/posting")
     return outcomes
 
 
@@ -259,27 +253,41 @@ def _run_label() -> str:
     return f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
 
 
-def read_decided(spark, state_dir: str) -> DataFrame | None:
-    """Outcomes of every committed run below ``state_dir``, or None. A run
-    counts only once its ``_committed`` marker exists."""
+def _committed_runs(spark, state_dir: str) -> list[str]:
+    """Folders of the committed runs below ``state_dir``, oldest first."""
     from pyspark.errors import AnalysisException
     try:
-        runs = [r.run_dir for r in spark.read.schema("run_dir string")
-                .json(f"{state_dir}/run-*/_committed").collect()]
-    except AnalysisException:
-        return None
-    if not runs:
-        return None
-    return spark.read.parquet(*[f"{r}/outcomes" for r in runs])
+        manifests = spark.read.schema("table_name string, path string") \
+                         .json(f"{state_dir}/run-*/posting/_manifest")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []
+    paths = manifests.filter("table_name = 'ledger_txns'").collect()
+    return sorted(r.path.removesuffix("/posting/ledger_txns") for r in paths)
+
+
+def _latest_posting(spark, state_dir: str, table: str, otherwise: DataFrame | None) -> DataFrame | None:
+    """A table as the last committed run left it."""
+    runs = _committed_runs(spark, state_dir)
+    return spark.read.parquet(f"{runs[-1]}/posting/{table}") if runs else otherwise
+
+
+def read_decided(spark, state_dir: str) -> DataFrame | None:
+    """Outcomes of every committed run below ``state_dir``, or None."""
+    runs = _committed_runs(spark, state_dir)
+    return spark.read.parquet(*[f"{r}/outcomes" for r in runs]) if runs else None
 
 
 @reads
 def process_transfers(transfer_requests: DataFrame, bank_accounts: DataFrame,
                       bank_customers: DataFrame, fx_rates: DataFrame,
-                      ledger_txns: DataFrame) -> DataFrame:
+                      ledger_txns: DataFrame, state_dir: str | None = None) -> DataFrame:
     """Decide every distinct transfer request in order per sender and post
-    the accepted ones; returns one outcome row per request."""
-    outcomes = run_transfers(transfer_requests, bank_accounts, bank_customers, fx_rates, ledger_txns)
+    the accepted ones; returns one outcome row per request. With a
+    ``state_dir``, requests decided by earlier runs there are skipped."""
+    outcomes = run_transfers(transfer_requests, bank_accounts, bank_customers, fx_rates, ledger_txns,
+                             state_dir=state_dir)
     return outcomes.select("request_id", "from_account_id", "to_account_id", "amount_kzt",
                            "outcome", "reason")
 

@@ -20,6 +20,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.filterPushdown": "true",
+    # A JSON object with a repeated key keeps its last value.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

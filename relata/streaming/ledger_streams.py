@@ -1,13 +1,13 @@
 """Streaming jobs over the ledger, the audit log and transfer requests.
 
-Sources are Parquet folders read as file streams under the declared schema
-(``pathGlobFilter`` selects one table's files). Sinks:
+Sources are Parquet folders read as file streams under the declared schema.
+Sinks:
 
 * the alert stream appends to Parquet through the file sink, whose commit
   log makes every micro-batch land exactly once;
 * aggregates are written by ``foreachBatch`` into a folder per batch id, so
   a re-executed batch overwrites its own output instead of adding to it, and
-  the final table keeps the newest value per key.
+  the final table adds the batches up.
 """
 
 from __future__ import annotations
@@ -22,10 +22,11 @@ from relata.sources.schemas import SCHEMAS
 
 def read_stream(spark: SparkSession, source_dir: str, table: str,
                 files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(SCHEMAS[table]).option("pathGlobFilter", f"{table}*.parquet")
+    """Stream one table, stored as single files or as folders of part files."""
+    reader = spark.readStream.schema(SCHEMAS[table])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(source_dir)
+    return reader.parquet(f"{source_dir.rstrip('/')}/{table}*.parquet")
 
 
 def _run(writer, checkpoint: str, timeout_s: int | None = None) -> None:
@@ -35,46 +36,25 @@ def _run(writer, checkpoint: str, timeout_s: int | None = None) -> None:
         raise q.exception()
 
 
-def _batch_writer(sink: str):
-    """foreachBatch function writing each micro-batch to its own folder."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
-    return write
-
-
 # ---------------------------------------------------------------- daily spend
 
-def daily_spend_updates(ledger: DataFrame, lateness: str = "4 days") -> DataFrame:
-    """Streaming aggregate of sender spend per calendar day. The watermark
-    lets Spark drop a day's state once no row within ``lateness`` of the
-    newest created_at can still reach it; late rows inside the bound update
-    their own day."""
-    zero = F.lit(Decimal("0.00"))
-    # Watermarks need a zoned timestamp; with the session clock in UTC the
-    # cast keeps the same wall-clock value, so day windows align at midnight.
-    return (ledger.filter(F.col("from_account_id").isNotNull())
-            .withColumn("event_time", F.col("created_at").cast("timestamp"))
-            .withWatermark("event_time", lateness)
-            .groupBy("from_account_id", F.window("event_time", "1 day").alias("w"))
-            .agg(F.sum(F.coalesce(F.col("amount_kzt"), zero)).cast("decimal(28,2)").alias("spent_kzt"),
-                 F.count(F.lit(1)).alias("n_txns"))
-            .select("from_account_id", F.to_date(F.col("w.start").cast("timestamp_ntz")).alias("day"), "spent_kzt", "n_txns"))
-
-
-def latest_per_key(updates: DataFrame, key: list[str], values: list[str]) -> DataFrame:
-    """Collapse a log of per-batch updates to the newest value per key."""
-    newest = F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
-    return updates.groupBy(*key).agg(newest).select(*key, *[F.col(f"_v.{v}").alias(v) for v in values])
-
-
 def run_daily_spend(spark: SparkSession, source_dir: str, checkpoint: str, sink: str,
                     files_per_trigger: int | None = None) -> DataFrame:
+    """Per micro-batch, spend is summed per sender and day and the partial
+    sums are stored by batch id; the final table adds the partials. A row
+    counts in its own day however late it arrives."""
     ledger = read_stream(spark, source_dir, "ledger_txns", files_per_trigger)
-    writer = daily_spend_updates(ledger).writeStream.outputMode("update") \
-        .foreachBatch(_batch_writer(sink))
-    _run(writer, checkpoint)
-    updates = spark.read.parquet(sink)
-    return latest_per_key(updates, ["from_account_id", "day"], ["spent_kzt", "n_txns"])
+    spent = F.sum(F.coalesce("amount_kzt", F.lit(Decimal("0.00"))))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.where("from_account_id is not null") \
+             .groupBy("from_account_id", F.to_date("created_at").alias("day")) \
+             .agg(spent.cast("decimal(28,2)").alias("spent_kzt"), F.count(F.lit(1)).alias("n_txns")) \
+             .write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+
+    _run(ledger.writeStream.foreachBatch(write), checkpoint)
+    return spark.read.parquet(sink).groupBy("from_account_id", "day").agg(
+        F.sum("spent_kzt").cast("decimal(28,2)").alias("spent_kzt"), F.sum("n_txns").alias("n_txns"))
 
 
 def stream_daily_spend(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 REMEMBERED_WORDS = 400_000
 
 # Text bytes encoded at once.
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 16 << 20
 
 # The byte-level pre-tokenizer's own word pattern.
 BYTE_LEVEL_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"

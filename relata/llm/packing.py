@@ -38,10 +38,10 @@ def tokenize_pieces(docs: DataFrame, tokenizer: str, end_id: int, sequence: int)
     def cut(batches):
         encode = encoder(tokenizer).encode
         for batch in batches:
-            for at in range(0, len(batch), 1000):
-                part = batch.slice(at, 1000)
+            encoded = list(zip(batch["doc_id"].to_pylist(), encode(batch["text"])))
+            for at in range(0, len(encoded), 1000):
                 rows = []
-                for doc_id, ids in zip(part["doc_id"].to_pylist(), encode(part["text"])):
+                for doc_id, ids in encoded[at:at + 1000]:
                     ids += end
                     total = len(ids) // 4
                     for start in range(0, total, sequence):

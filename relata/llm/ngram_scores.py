@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relata.llm.shuffle_space import free_finished_shuffles
+from relata.llm.shuffle_space import shuffles_freed_early
 from relata.llm.word_hashes import chunks, mixed, word_hashes
 from relata.operators.storage import materialize
 from relata.sources.tables import read_table
@@ -189,11 +189,15 @@ def learned_weights(rows: list[tuple[int, float, float, float]], rounds: int = 1
 def score(docs: DataFrame) -> DataFrame:
     """Score ``docs`` (``doc_id``, ``text``, ``fold``; see
     :func:`token_blocks`) with a model of those whose fold is not -1."""
+    with shuffles_freed_early(docs.sparkSession):
+        return _scored(docs)
+
+
+def _scored(docs: DataFrame) -> DataFrame:
     blocks = materialize(token_blocks(docs), "ngram-scores")
     tokens = blocks.agg(F.sum(F.octet_length("tokens") / 4)).first()[0] or 0
     ranges = max(8, int(tokens // KEYS_PER_TASK) + 1)
     counts = materialize(_counts(blocks, ranges), "ngram-scores")
-    free_finished_shuffles(docs.sparkSession)
     vocabulary = counts.where("kind = 0").agg(F.sum("known")).first()[0] or 0
 
     def halves(batches):
@@ -225,7 +229,6 @@ def score(docs: DataFrame) -> DataFrame:
     together = blocks.groupBy("block").cogroup(counts.groupBy("block"))
     seen = together.applyInArrow(held_out, "bucket bigint, ratio bigint, count bigint, n bigint") \
                    .groupBy("bucket", "ratio", "count").agg(F.sum("n").alias("n")).collect()
-    free_finished_shuffles(docs.sparkSession)
     total = int(totals.sum())
     # A word's own estimate over the floor depends on its count alone.
     scale = 1 + 0.5 * (vocabulary + 1) / max(1, total)

@@ -11,9 +11,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Text bytes hashed at once; a longer text is hashed alone.
+# Text bytes in a slice; a longer text is a slice of its own.
 CHUNK_BYTES = 4 << 20
 
+# Text bytes whose positions are held in memory at once, at about 40 bytes each.
+HASHED_BYTES = 1 << 20
+
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -61,6 +64,10 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every word of a slice in order, and the bounds of each
     text in them (one more than there are texts)."""
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    if len(texts) > 1 and offsets[-1] - offsets[0] > HASHED_BYTES:
+        half = len(texts) // 2
+        (words, bounds), (more, ends) = word_hashes(texts.slice(0, half)), word_hashes(texts.slice(half))
+        return np.concatenate([words, more]), np.append(bounds, ends[1:] + len(words))
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]]
     offsets = offsets - offsets[0]
     if not len(data):

@@ -3,9 +3,8 @@
 Replays create, grant, revoke, role-membership and ownership statements by
 ``seq`` to answer who can do what. Each replay is set-based: "latest
 statement wins" is a grouped ``max`` over (seq, action) per key, membership
-closure is a frontier expansion, and ownership moves are followed step by
-step with one join per step (the number of steps is the longest chain of
-reassignments an object goes through, not the number of objects).
+closure is a frontier expansion, and chains of ownership moves are followed
+by doubling, apart from the objects that go through them.
 """
 
 from __future__ import annotations
@@ -14,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from relata.operators.hierarchy import transitive_closure
+from relata.operators.ids import value_before
+from relata.operators.storage import commit_table_set
 from relata.session import ensure_checkpoint_dir
 from relata.sources import reads
 
@@ -47,8 +48,9 @@ def _privilege_rows(access_log: DataFrame) -> DataFrame:
     return rows.select("seq", "action", "role", "target", F.explode(privs).alias("privilege"))
 
 
-def direct_grants(access_log: DataFrame) -> DataFrame:
-    """``role, object, privilege`` held directly after the replay.
+def _granted_last(access_log: DataFrame, rows: DataFrame, period: list[str]) -> DataFrame:
+    """``role, object, privilege`` and the ``period`` columns where the last
+    of the statements ``rows`` in the period is a grant.
 
     A statement on a named object counts only once the object exists. A
     statement on '*' applies to the objects existing at its seq; for one
@@ -57,18 +59,21 @@ def direct_grants(access_log: DataFrame) -> DataFrame:
     to the objects created before it.
     """
     objs = created_objects(access_log).select("object", "created_seq")
-    rows = _privilege_rows(access_log)
+    key = ["role", "object", "privilege", *period]
     named = rows.filter(F.col("target") != "*").join(
         objs, F.col("target") == F.col("object")).filter(F.col("seq") > F.col("created_seq")) \
-        .select("role", "object", "privilege", "seq", "action")
-    newest_star = rows.filter(F.col("target") == "*").groupBy("role", "privilege").agg(
+        .select(*key, "seq", "action")
+    newest_star = rows.filter(F.col("target") == "*").groupBy("role", "privilege", *period).agg(
         F.max(F.struct("seq", "action")).alias("_s")).select(
-        "role", "privilege", F.col("_s.seq").alias("seq"), F.col("_s.action").alias("action"))
-    star = newest_star.join(objs, F.col("created_seq") < F.col("seq")) \
-        .select("role", "object", "privilege", "seq", "action")
-    latest = named.unionByName(star).groupBy("role", "object", "privilege").agg(
-        F.max(F.struct("seq", "action")).alias("_l"))
-    return latest.filter(F.col("_l.action") == "grant").select("role", "object", "privilege")
+        "role", "privilege", *period, F.col("_s.seq").alias("seq"), F.col("_s.action").alias("action"))
+    star = newest_star.join(objs, F.col("created_seq") < F.col("seq")).select(*key, "seq", "action")
+    latest = named.unionByName(star).groupBy(*key).agg(F.max(F.struct("seq", "action")).alias("_l"))
+    return latest.filter(F.col("_l.action") == "grant").select(*key)
+
+
+def direct_grants(access_log: DataFrame) -> DataFrame:
+    """``role, object, privilege`` held directly after the replay."""
+    return _granted_last(access_log, _privilege_rows(access_log), [])
 
 
 @reads
@@ -122,32 +127,101 @@ GROUP BY member, ancestor
 """
 
 
-def final_owners(access_log: DataFrame, max_steps: int = 10_000) -> DataFrame:
+def ownership_moves(access_log: DataFrame) -> DataFrame:
+    """``seq, old, new`` of each reassign_owned row that names another role."""
+    ensure_checkpoint_dir(access_log.sparkSession)
+    named = (F.col("action") == "reassign_owned") & (F.col("role") != F.col("target"))
+    return access_log.filter(named).groupBy("seq", F.col("role").alias("old")) \
+                     .agg(F.min("target").alias("new")).checkpoint()
+
+
+def with_next_move(rows: DataFrame, role: str, since: str, moves: DataFrame) -> DataFrame:
+    """Add ``next_seq``: when the first move away from the row's ``role``
+    after ``since`` happened (NULL when none did)."""
+    held = rows.withColumns({"_role": F.col(role), "_at": 2 * F.col(since) + 1})
+    leaving = moves.select(F.col("old").alias("_role"), (2 * F.col("seq")).alias("_at"),
+                           (-F.col("seq")).alias("_leaves"))
+    # Later rows come first, so the greatest -seq so far is the nearest move.
+    both = value_before(held.unionByName(leaving, allowMissingColumns=True), ["_role"], "_at",
+                        "_leaves", "_nearest", "max", descending=True)
+    return both.filter(F.col("_leaves").isNull()).withColumn("next_seq", -F.col("_nearest")) \
+               .select(*rows.columns, "next_seq")
+
+
+def _move_links(moves: DataFrame) -> DataFrame:
+    """Each move (``old, seq``) with the ``owner`` that it leads to and the
+    ``next_seq`` at which that owner's objects move on."""
+    return with_next_move(moves, "new", "seq", moves) \
+        .select("old", "seq", F.col("new").alias("owner"), "next_seq").checkpoint()
+
+
+def _twice_as_far(links: DataFrame) -> DataFrame:
+    """Links that lead over twice as many moves, or to the end of the chain."""
+    onward = links.select(F.col("old").alias("owner"), F.col("seq").alias("next_seq"),
+                          F.col("owner").alias("_owner"), F.col("next_seq").alias("_next"))
+    return links.join(onward, ["owner", "next_seq"], "left").select(
+        "old", "seq", F.coalesce("_owner", "owner").alias("owner"),
+        F.col("_next").alias("next_seq")).checkpoint()
+
+
+def final_owners(access_log: DataFrame) -> DataFrame:
     """``object, object_kind, owner`` after replaying reassign_owned rows.
 
-    Each object's owner is followed forward: the next reassignment naming
-    its current owner after the seq it was acquired moves it on. One join
-    per step; the loop ends when no object moves. Each step's state is
-    checkpointed into the shared folder.
+    A move hands on all that its old owner holds, so the chain of moves after
+    it is the same for every object. Chains are followed by doubling, in
+    about log2 of the longest chain's length rounds; objects join the end of
+    their chain once.
     """
-    ensure_checkpoint_dir(access_log.sparkSession)
-    moves = access_log.filter((F.col("action") == "reassign_owned") & F.col("target").isNotNull()) \
-        .select(F.col("seq").alias("_mseq"), F.col("role").alias("_from"), F.col("target").alias("_to")) \
-        .checkpoint()
-    state = created_objects(access_log).select(
-        "object", "object_kind", "owner", F.col("created_seq").alias("since")).checkpoint()
-    for _ in range(max_steps):
-        nxt = state.join(moves, (F.col("owner") == F.col("_from")) & (F.col("_mseq") > F.col("since"))) \
-            .groupBy("object").agg(F.min(F.struct("_mseq", "_to")).alias("_m")).checkpoint()
-        if nxt.isEmpty():
-            return state.select("object", "object_kind", "owner")
-        state = state.join(nxt, "object", "left").select(
-            "object", "object_kind",
-            F.coalesce(F.col("_m._to"), F.col("owner")).alias("owner"),
-            F.coalesce(F.col("_m._mseq"), F.lit(None).cast("bigint")).alias("_moved"),
-            "since").withColumn("since", F.coalesce("_moved", "since")).drop("_moved")
-        state = state.checkpoint()
-    raise RuntimeError("ownership replay did not converge")
+    moves = ownership_moves(access_log)
+    links = _move_links(moves)
+    while not links.filter(F.col("next_seq").isNotNull()).isEmpty():
+        links = _twice_as_far(links)
+    ends = links.select(F.col("old").alias("owner"), F.col("seq").alias("next_seq"),
+                        F.col("owner").alias("_last"))
+    return with_next_move(created_objects(access_log), "owner", "created_seq", moves) \
+        .join(ends, ["owner", "next_seq"], "left") \
+        .select("object", "object_kind", F.coalesce("_last", "owner").alias("owner"))
+
+
+def handovers(access_log: DataFrame) -> DataFrame:
+    """``object, old, seq`` for every time that an object changed hands."""
+    moves = ownership_moves(access_log)
+    links = _move_links(moves)
+    found = with_next_move(created_objects(access_log), "owner", "created_seq", moves) \
+        .filter(F.col("next_seq").isNotNull()) \
+        .select("object", F.col("owner").alias("old"), F.col("next_seq").alias("seq")).checkpoint()
+    while True:
+        # The links lead over as many moves as each object has in ``found``.
+        further = found.join(links.filter(F.col("next_seq").isNotNull()), ["old", "seq"]) \
+                       .select("object", F.col("owner").alias("old"), F.col("next_seq").alias("seq")).checkpoint()
+        if further.isEmpty():
+            return found
+        found, links = found.unionByName(further), _twice_as_far(links)
+
+
+@reads
+def offboard_roles(access_log: DataFrame) -> DataFrame:
+    """Offboard each role whose objects are reassigned to another role: its
+    objects pass to the successor and the privileges it holds directly at
+    that moment are removed. One row per object (privilege OWNERSHIP) and per
+    removed privilege. Stores the changes with the owners and the direct
+    privileges that remain at the end."""
+    moves = ownership_moves(access_log)
+    passed = handovers(access_log).join(moves, ["old", "seq"]).select(
+        "seq", "object", F.lit("OWNERSHIP").alias("privilege"), F.col("old").alias("role"),
+        F.col("new").alias("new_owner"))
+    # Statements between two departures of a role decide what the later one removes.
+    statements = with_next_move(_privilege_rows(access_log), "role", "seq", moves)
+    held = _granted_last(access_log, statements, ["next_seq"])
+    removed = held.filter(F.col("next_seq").isNotNull()).select(
+        F.col("next_seq").alias("seq"), "object", "privilege", "role",
+        F.lit(None).cast("string").alias("new_owner"))
+    stored = commit_table_set(access_log.sparkSession, {
+        "changes": passed.unionByName(removed),
+        "owners": final_owners(access_log),
+        "privileges": held.filter(F.col("next_seq").isNull()).drop("next_seq"),
+    }, "offboard_roles")
+    return stored["changes"]
 
 
 @reads

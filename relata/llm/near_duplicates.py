@@ -26,7 +26,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from relata.llm.components import components
@@ -196,9 +196,10 @@ def _set_pairs(apart: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def grouped(docs: DataFrame) -> DataFrame:
-    """``row``, ``doc_id``, ``n_shingles`` and ``component_id`` (the smallest
-    ``doc_id`` linked, itself included) for stored ``docs`` (``row``,
-    ``doc_id``, ``text``)."""
+    """``row``, ``doc_id``, ``n_shingles``, ``component_id`` (the smallest
+    ``doc_id`` linked, itself included) and ``label`` (a number for each
+    group, NULL without words) for stored ``docs`` (``row``, ``doc_id``,
+    ``text``)."""
     sketches = materialize(sketch(docs), "near-duplicates")
     nodes = materialize(sketches.where("n_shingles > 0").groupBy("node").agg(
         F.min(F.struct("row", "signature", "n_shingles")).alias("s")).select("node", "s.*"), "near-duplicates")
@@ -215,18 +216,24 @@ def grouped(docs: DataFrame) -> DataFrame:
     return named.withColumn("label", F.when(F.col("n_shingles") > 0, F.col("label"))) \
                 .join(smallest, "label", "left").select(
                     "row", "doc_id", "n_shingles",
-                    F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
+                    F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
+                    "label")
 
 
 def without_copies(docs: DataFrame) -> DataFrame:
-    """One row of each group of near-duplicates, with the columns of ``docs``
-    (``doc_id``, ``text`` and any others). Texts without words all stay."""
-    stored = materialize(docs.withColumn("_copy_row", F.monotonically_increasing_id()), "near-duplicates")
-    found = grouped(stored.select(F.col("_copy_row").alias("row"), "doc_id", "text"))
-    first = found.where("n_shingles > 0 and doc_id <=> component_id") \
-                 .groupBy("component_id").agg(F.min("row").alias("row")).select("row")
-    return stored.join(first.union(found.where("n_shingles = 0").select("row"))
-                       .withColumnRenamed("row", "_copy_row"), "_copy_row", "left_semi").select(*docs.columns)
+    """One row of each group of near-duplicates, with the columns of stored
+    ``docs`` (``doc_id``, ``text`` and any others). Texts without words all
+    stay."""
+    keyed = docs.withColumn("_copy_row", F.xxhash64("doc_id", "text"))
+    found = grouped(keyed.select(F.col("_copy_row").alias("row"), "doc_id", "text"))
+    # Each text without words is a group of its own.
+    own = F.when(F.col("n_shingles") == 0, F.col("row"))
+    chosen = materialize(found.where("doc_id <=> component_id").groupBy("label", own.alias("own")).agg(
+        F.min("row").alias("_copy_row")).select("_copy_row", F.col("label").isNull().alias("_copy_all")), "near-duplicates")
+    # Repeated rows share a key, and the join has brought them together.
+    repeats = Window.partitionBy("_copy_row").orderBy("_copy_row")
+    return keyed.join(chosen, "_copy_row").withColumn("_copy_number", F.row_number().over(repeats)) \
+                .where("_copy_all or _copy_number = 1").select(*docs.columns)
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -99,7 +99,11 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 2, sequence: i
     """Tokenize ``docs``, store the pieces once and pack them. One row a
     piece: ``doc_id``, ``start``, ``length``, ``doc_tokens``, ``ids``,
     ``sequence_id``, ``offset``."""
-    return pack(materialize(tokenize_pieces(docs, tokenizer, end_id, sequence), "packing"), sequence)
+    pieces = materialize(tokenize_pieces(docs, tokenizer, end_id, sequence)
+                         .withColumn("_piece", F.monotonically_increasing_id()), "packing")
+    # Places are found without the ids, which then move only once.
+    return pieces.select("_piece", "ids").join(pack(pieces.drop("ids"), sequence), "_piece") \
+                 .select("doc_id", "start", "length", "doc_tokens", "ids", "sequence_id", "offset")
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer: str | None = None) -> DataFrame:

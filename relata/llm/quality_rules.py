@@ -140,16 +140,20 @@ def rejected(cutoffs: list[tuple[str | None, str, float]]):
     return fails
 
 
-def judge(stats: DataFrame, labels: DataFrame) -> DataFrame:
-    """Add ``base_failed`` and ``kept`` to stored stats."""
+def judge(stats: DataFrame, cutoffs: list[tuple[str | None, str, float]]) -> DataFrame:
+    """Add ``base_failed`` and ``kept`` to stats."""
     return stats.withColumn("base_failed", base_failed()).withColumn(
-        "kept", F.when(F.col("base_failed"), False).otherwise(~rejected(fit_cutoffs(stats, labels))))
+        "kept", F.when(F.col("base_failed"), False).otherwise(~rejected(cutoffs)))
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that pass the rules, with their own columns."""
-    stats = materialize(with_stats(docs.withColumnsRenamed({s: f"own {s}" for s in STATS})), "quality")
-    kept = judge(stats, labels).where("kept").drop("base_failed", "kept", *STATS)
+    """The rows of ``docs`` that pass the rules, with their own columns.
+
+    Texts are measured once for the cutoffs and again for the verdict, which
+    costs less than a stored copy of all texts."""
+    stats = materialize(with_stats(docs.select("doc_id", "lang", "text")).drop("text"), "quality")
+    measured = with_stats(docs.withColumnsRenamed({s: f"own {s}" for s in STATS}))
+    kept = judge(measured, fit_cutoffs(stats, labels)).where("kept").drop("base_failed", "kept", *STATS)
     return kept.withColumnsRenamed({f"own {s}": s for s in STATS}).select(*docs.columns)
 
 
@@ -157,5 +161,5 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stats and verdict for every document, with cutoffs from all labels."""
     docs = read_table(spark, tables_dir, "documents", ["doc_id", "lang", "text"])
     stats = materialize(with_stats(docs).drop("text"), "quality")
-    return judge(stats, read_table(spark, tables_dir, "labels")).select(
+    return judge(stats, fit_cutoffs(stats, read_table(spark, tables_dir, "labels"))).select(
         "doc_id", *STATS[:5], "base_failed", "kept")

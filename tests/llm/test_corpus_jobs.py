@@ -64,6 +64,8 @@ def test_near_duplicates_equal_brute_force(docs, rows, empty):
     assert found == group
     kept = near_duplicates.without_copies(docs.union(docs)).select("doc_id").collect()
     assert Counter(r["doc_id"] for r in kept if sets[r["doc_id"]]) == Counter(set(group[i] for i in group if sets[i]))
+    unnamed = docs.where("row in (2, 3, 4)").withColumn("doc_id", F.lit(None).cast("long"))
+    assert near_duplicates.without_copies(unnamed.union(unnamed)).count() == unnamed.count()
     assert near_duplicates.grouped(empty).count() == 0
 
 

@@ -1,6 +1,7 @@
 """Main text of web pages by boosted trees over the nodes of a page.
 
-A page becomes a tree of block elements. For each node, features describe its
+A page becomes a tree of block elements; a run of text that stands beside
+block elements is a node of its own. For each node, features describe its
 subtree (length, text and link density, punctuation), its place (depth,
 siblings) and its tag and attribute tokens; boosted trees estimate whether it
 belongs to the article. A decoder then picks the likeliest consistent
@@ -43,8 +44,9 @@ CLOSED_BY_NEXT = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd
 
 
 class Page(HTMLParser):
-    """Block elements in page order (``tag``, ``parent``, attribute
-    ``tokens``) and the text ``blocks`` with the node that holds each."""
+    """Nodes in page order (``parents`` and attribute ``tokens``) and the text
+    ``blocks`` with the node that holds each: the element, or a node of its
+    own for text directly in the page or beside block elements."""
 
     def __init__(self, html: str | None):
         super().__init__(convert_charrefs=True)
@@ -56,10 +58,16 @@ class Page(HTMLParser):
             self.close()
         self._end_block()
 
-    def _end_block(self) -> None:
+    def _end_block(self, beside: bool = False) -> None:
+        """``beside``: the element that holds the text goes on after it."""
         text = " ".join("".join(self.texts).split())
         if text:
-            self.blocks.append((self.open[-1][1], text, min(len(text), self.linked)))
+            node = self.open[-1][1]
+            if beside or node == 0 or node < len(self.parents) - 1:
+                self.parents.append(node)
+                self.tokens.append(["#text"])
+                node = len(self.parents) - 1
+            self.blocks.append((node, text, min(len(text), self.linked)))
         self.texts, self.linked = [], 0
 
     def handle_starttag(self, tag, attrs):
@@ -75,9 +83,9 @@ class Page(HTMLParser):
             if tag == "br":
                 self.texts.append(" ")
             return
-        self._end_block()
-        ends = CLOSED_BY_NEXT.get(tag) or ({"p"} if tag not in VOID else ())
-        if self.open[-1][0] in ends:
+        ended = self.open[-1][0] in (CLOSED_BY_NEXT.get(tag) or ({"p"} if tag not in VOID else ()))
+        self._end_block(beside=not ended)
+        if ended:
             self.open.pop()
         if tag in VOID or tag in ("html", "body"):
             return
@@ -96,8 +104,9 @@ class Page(HTMLParser):
             self.links = 0
         if tag in INLINE or tag in ("html", "body"):
             return
-        self._end_block()
-        if any(t == tag for t, _ in self.open[1:]):
+        ended = any(t == tag for t, _ in self.open[1:])
+        self._end_block(beside=not ended)
+        if ended:
             while self.open.pop()[0] != tag:
                 pass
 
@@ -174,7 +183,8 @@ _OTHER = {"menu": ["<nav>", '<div class="menu">', '<ul class="navigation">', '<d
 
 
 def layouts(count: int, seed: int = 0):
-    """Draw labelled pages with made-up words: article text is in capitals."""
+    """Draw labelled pages with made-up words: article text is in capitals.
+    Some articles have no element around them, and some text none of its own."""
     rng = random.Random(seed)
 
     def words(least, most, article=False):
@@ -193,18 +203,30 @@ def layouts(count: int, seed: int = 0):
             body = rng.choice(["{}", "<p>{}</p>", "<span>{}</span>"]).format(words(2, 40))
         return start + body + end
 
+    def links():
+        return rng.choice([" | ", " "]).join(f"<a href='/'>{words(1, 4)}</a>" for _ in range(rng.randint(2, 8)))
+
     for _ in range(count):
+        start = rng.choice([*_ARTICLE, "", "", ""])
+        bare = rng.choice([0, 0, 1, 8] if start else [0, 2, 8, 40])
         parts = [f"<h1>{words(2, 14, True)}</h1>"] * (rng.random() < 0.8)
         for _ in range(rng.choice([1, 2, 4, 8, 16])):
-            tag = rng.choice(["p"] * 8 + ["h2", "li", "blockquote", "pre", "td", "div"])
+            tag = rng.choice(["p"] * 8 + ["h2", "li", "blockquote", "pre", "td", "div"] + ["br"] * bare)
             text = f"<{tag}>{words(3, 120, True)}</{tag}>"
-            parts.append({"li": f"<ul>{text * 2}</ul>", "td": f"<table><tr>{text}</tr></table>"}.get(tag, text))
+            parts.append({"li": f"<ul>{text * 2}</ul>", "td": f"<table><tr>{text}</tr></table>",
+                          "br": f"{text[4:-5]}<br><br>"}.get(tag, text))
             if rng.random() < 0.06:
                 parts.append(other(rng.choice(["advert", "form", "notice", "sidebar"])))
-        start = rng.choice(_ARTICLE)
-        article = start + "".join(parts) + f"</{re.match(r'<(.*?)[ >]', start)[1]}>"
-        before = [other(k) for k in ("notice", "header", "menu", "advert") if rng.random() < 0.6]
-        after = [other(k) for k in ("sidebar", "comments", "form", "advert", "footer") if rng.random() < 0.6]
+        article = start + "".join(parts) + (start and f"</{re.match(r'<(.*?)[ >]', start)[1]}>")
+        # Some pages hold nothing but their article.
+        often = rng.choice([0, 0.2, 0.6, 0.6, 0.6, 0.6])
+        before = [other(k) for k in ("notice", "header", "menu", "advert") if rng.random() < often]
+        after = [other(k) for k in ("sidebar", "comments", "form", "advert", "footer") if rng.random() < often]
+        # Links without an element of their own, kept apart from bare article text.
+        if start or before:
+            before.insert(0, links() * (rng.random() < often / 4))
+        if start or after:
+            after.append(links() * (rng.random() < often / 4))
         body = "".join([*before, article, *after])
         yield f"<html><body>{rng.choice(['{}', '<div class=page>{}</div>']).format(body)}</body></html>"
 

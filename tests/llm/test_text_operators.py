@@ -75,6 +75,18 @@ def test_pages_keep_the_article_only():
     assert decoded([-1, 0, 1, 2], np.array([-9.0, 9.0, -9.0, 1.0])) == [False, True, False, False]
 
 
+def test_pages_keep_text_that_has_no_element_of_its_own():
+    model = trained()
+    text = "Some made-up words, long enough to be read as the text of an article."
+    pages = ["<body><h1>T</h1>First part<br><br>Second part</body>", f"<p>{text}</p>",
+             f"<body><nav><a href=/>Home</a></nav><h1>T</h1>{text}<hr>{text}<footer>Contact</footer></body>",
+             f"<div class=content>{text}<p>{text}</p>{text}</div>"]
+    assert main_texts(pages, model) == [
+        "T\nFirst part Second part", text, f"T\n{text}\n{text}", f"{text}\n{text}\n{text}"]
+    # Only text beside block elements is a node of its own.
+    assert Page("<div>a<p>b<p>c</div>").tokens == [["html"], ["<div>"], ["#text"], ["<p>"], ["<p>"]]
+
+
 def test_word_hashes_fold_case_and_keep_texts_apart():
     texts = pa.array(["The cat", "", " \t", "the  CAT thecat É"], pa.large_string())
     hashes, bounds = word_hashes(texts)

@@ -34,10 +34,15 @@ TRAINING_PAGES = 600
 # Elements that run on inside a block, those without an end tag, and those
 # whose text is never shown as text.
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span "
-             "strike strong sub sup time tt u var wbr br".split())
+             "strike strong sub sup time tt u var wbr br "
+             "math maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mprescripts mroot mrow "
+             "ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split())
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
-UNSEEN = set("script style head title noscript template textarea select option button iframe svg object "
-             "canvas audio video math datalist".split())
+UNSEEN = set("script style title noscript template textarea select option button iframe svg object "
+             "canvas audio video datalist annotation annotation-xml mphantom".split())
+# Their tags may be left out, so they are no nodes. What a head holds is unseen
+# by itself, and anything else belongs to the body.
+OUTER = {"html", "head", "body"}
 # A new one of these ends an open one.
 CLOSED_BY_NEXT = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
                   "td": {"td", "th"}, "th": {"td", "th"}}
@@ -80,14 +85,14 @@ class Page(HTMLParser):
         if tag == "a":
             self.links = 1
         if tag in INLINE:
-            if tag == "br":
+            if tag in ("br", "mtd"):
                 self.texts.append(" ")
             return
         ended = self.open[-1][0] in (CLOSED_BY_NEXT.get(tag) or ({"p"} if tag not in VOID else ()))
         self._end_block(beside=not ended)
         if ended:
             self.open.pop()
-        if tag in VOID or tag in ("html", "body"):
+        if tag in VOID or tag in OUTER:
             return
         named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role", "itemprop", "aria-label"))
         self.open.append((tag, len(self.parents)))
@@ -96,13 +101,15 @@ class Page(HTMLParser):
 
     def handle_endtag(self, tag):
         if self.unseen:
-            if tag in self.unseen:
+            if tag == "head":
+                self.unseen = []
+            elif tag in self.unseen:
                 while self.unseen.pop() != tag:
                     pass
             return
         if tag == "a":
             self.links = 0
-        if tag in INLINE or tag in ("html", "body"):
+        if tag in INLINE or tag in OUTER:
             return
         ended = any(t == tag for t, _ in self.open[1:])
         self._end_block(beside=not ended)

@@ -87,6 +87,14 @@ def test_pages_keep_text_that_has_no_element_of_its_own():
     assert Page("<div>a<p>b<p>c</div>").tokens == [["html"], ["<div>"], ["#text"], ["<p>"], ["<p>"]]
 
 
+def test_pages_without_head_end_and_with_formulas():
+    text = "Some made-up words, long enough to be read as the text of an article."
+    formula = "<math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x{=}2</annotation></math>"
+    pages = [f"<head><title>T</title><p>{text}", f"<head><meta charset=utf-8><title>T</title>{text}",
+             f"<html><head><title>T</title><style>p{{}}</style></head><p>{text}", f"<article><p>{text} So {formula} holds.</p></article>"]
+    assert main_texts(pages, trained()) == [text, text, text, f"{text} So x=2 holds."]
+
+
 def test_word_hashes_fold_case_and_keep_texts_apart():
     texts = pa.array(["The cat", "", " \t", "the  CAT thecat É"], pa.large_string())
     hashes, bounds = word_hashes(texts)

@@ -6,8 +6,9 @@ and the gaps between anchors are aligned in the same way, where more words
 have become unique. Coverage is the share of template words found in order,
 so changed, missing or added words cost only themselves.
 
-Only stretches of a text around a template's own key words are aligned, which
-keeps very long texts cheap and lets one text hold several notices.
+Only stretches of a text where enough different words of a template lie close
+together are aligned, which keeps very long texts cheap and lets one text hold
+several notices. No single word has to be there for that.
 
 Defined results: a NULL or empty text has no notice; of equal coverage, the
 first template in order wins; repeated rows give repeated results.
@@ -18,6 +19,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections import Counter
+from math import ceil
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -58,9 +60,7 @@ def _words(text: str) -> list[str]:
 
 
 _NOTICES = [(name, _words(text)) for name, texts in TEMPLATES.items() for text in texts]
-_SPREAD = Counter(word for _, words in _NOTICES for word in set(words))
-# A template's key words: those that the fewest templates have.
-_KEYS = [{w for w in words if _SPREAD[w] == min(_SPREAD[v] for v in words)} for _, words in _NOTICES]
+_KNOWN = {word for _, words in _NOTICES for word in words}
 
 
 def aligned(a: list[str], b: list[str]) -> list[tuple[int, int]]:
@@ -95,28 +95,69 @@ def aligned(a: list[str], b: list[str]) -> list[tuple[int, int]]:
     return sorted(pairs)
 
 
+def _stretches(words: list[str], places: dict[str, list[int]], template: list[str]):
+    """Stretches that cover enough of a template, from left to right: first
+    word, word after the last, and number of template words found."""
+    least = ceil(COVERAGE * len(template))
+    # Each template word that is missing takes away one different word at most.
+    different = set(template)
+    enough = len(different) - (len(template) - least)
+    if sum(w in places for w in different) < enough:
+        return
+    hits = sorted(i for w in different for i in places.get(w, ()))
+    width, begin = 2 * len(template) + 10, 0
+    while begin < len(hits):
+        near, left, best, until = Counter(), begin, None, len(words)
+        for i in hits[begin:]:
+            if i > until:
+                break
+            near[words[i]] += 1
+            while hits[left] <= i - width:
+                near[words[hits[left]]] -= 1
+                if not near[words[hits[left]]]:
+                    del near[words[hits[left]]]
+                left += 1
+            if len(near) < enough:
+                continue
+            start = hits[left]
+            pairs = aligned(words[start:i + 1], template)
+            if len(pairs) < least or best and (len(pairs) <= best[2] or start + pairs[0][0] >= best[1]):
+                continue
+            best = start + pairs[0][0], start + pairs[-1][0] + 1, len(pairs)
+            # The missing words may still follow, with a few others between.
+            missing = len(template) - len(pairs)
+            until = i + missing + 5 if missing else i
+        if not best:
+            return
+        first, stop, n = best
+        begin = bisect_left(hits, stop)
+        # A word far before the notice may stand for its first one.
+        for start in hits[bisect_left(hits, first) + 1:begin]:
+            pairs = aligned(words[start:stop], template)
+            if len(pairs) < n:
+                break
+            first = start + pairs[0][0]
+        yield first, stop, n
+
+
 def notices(text: str | None) -> list[tuple[str, float, int, int]]:
     """Notices in a text: (licence, coverage, first word, number of words)."""
     words = _words(text) if text else []
     places: dict[str, list[int]] = {}
     for i, word in enumerate(words):
-        if word in _SPREAD:
+        if word in _KNOWN:
             places.setdefault(word, []).append(i)
+    some = [(n, n / len(template), first, stop, name) for name, template in _NOTICES
+            for first, stop, n in _stretches(words, places, template)]
+    # Where notices overlap, the one with the most words found stays.
+    kept: list[tuple[int, float, int, int, str]] = []
+    for notice in sorted(some, key=lambda n: (-n[0], -n[1])):
+        if all(notice[3] <= k[2] or k[3] <= notice[2] for k in kept):
+            kept.append(notice)
     found: dict[str, tuple[str, float, int, int]] = {}
-    for (name, template), keys in zip(_NOTICES, _KEYS):
-        if sum(w in places for w in template) < COVERAGE * len(template):
-            continue
-        stop = 0
-        for at in sorted(i for k in keys for i in places.get(k, [])):
-            if at < stop:
-                continue
-            start = max(stop, at - len(template) - 5)
-            pairs = aligned(words[start:at + len(template) + 5], template)
-            share = len(pairs) / len(template)
-            if share >= COVERAGE:
-                stop = start + pairs[-1][0] + 1
-                if name not in found or share > found[name][1]:
-                    found[name] = (name, share, start + pairs[0][0], stop - start - pairs[0][0])
+    for _, share, first, stop, name in kept:
+        if name not in found or share > found[name][1]:
+            found[name] = (name, share, first, stop - first)
     return sorted(found.values(), key=lambda n: (-n[1], -n[3], n[2]))
 
 

@@ -62,6 +62,13 @@ def test_alignment_and_notices():
     assert notices(None) == notices("") == notices("the license of the city") == []
 
 
+def test_a_changed_word_of_a_notice_costs_only_itself():
+    words = "This work is licensed under the GNU General Public License, version 3.".split()
+    for i in range(6):
+        changed = " ".join(["Some text."] * 30 + words[:i] + ["other"] + words[i + 1:] + ["More text."] * 30)
+        assert [(name, round(12 * share)) for name, share, _, _ in notices(changed)] == [("GPL-3.0", 11)]
+
+
 def test_pages_keep_the_article_only():
     model = trained(300)
     fresh = list(layouts(150, seed=77))

@@ -4,7 +4,8 @@ A notice is compared with its template word by word: words that stand once
 in both anchor the alignment, the longest increasing run of anchors is kept,
 and the gaps between anchors are aligned in the same way, where more words
 have become unique. Coverage is the share of template words found in order,
-so changed, missing or added words cost only themselves.
+so changed, missing or added words cost only themselves. Only the words that
+tell a licence from its siblings, such as its version, have to be there.
 
 Only stretches of a text where enough different words of a template lie close
 together are aligned, which keeps very long texts cheap and lets one text hold
@@ -30,27 +31,77 @@ from relata.sources.tables import read_table
 # Share of a template's words that makes a notice.
 COVERAGE = 0.8
 
-# Notices as they are commonly written, by SPDX name.
+_BSD = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+        "the following conditions are met")
+_BSD_CLAUSES = (_BSD + ": Redistributions of source code must retain the above copyright notice, this list of conditions "
+                "and the following disclaimer. Redistributions in binary form must reproduce the above copyright notice, "
+                "this list of conditions and the following disclaimer in the documentation and/or other materials "
+                "provided with the distribution. ")
+_MIT = ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+        "associated documentation files (the Software), to deal in the Software without restriction")
+_ISC = ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without "
+        "fee is hereby granted")
+
+# Notices as they are commonly written, by SPDX name. "BSD" is the opening that
+# all BSD licences share, where the clauses that tell them apart don't follow.
 TEMPLATES = {
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0.",
-                   "Licensed under the Apache License, Version 2.0 (the License); you may not use this file "
-                   "except in compliance with the License."],
-    "MIT": ["Released under the MIT License.", "Licensed under the MIT License.",
-            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-            "associated documentation files (the Software), to deal in the Software without restriction."],
-    "BSD-3-Clause": ["Redistribution and use in source and binary forms, with or without modification, are "
-                     "permitted provided that the following conditions are met."],
-    "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without "
-            "fee is hereby granted."],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3.",
-                "under the terms of the GNU General Public License as published by the Free Software Foundation, "
-                "either version 3 of the License, or (at your option) any later version."],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0."],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
+    "MIT": ["Released under the MIT License.", "Licensed under the MIT License.", _MIT],
+    "MIT-0": [_MIT + ", including without limitation the rights to use, copy, modify, merge, publish, distribute, "
+              "sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished "
+              "to do so. The software is provided as is"],
+    "BSD": [_BSD],
+    "BSD-2-Clause": [_BSD_CLAUSES + "This software is provided"],
+    "BSD-3-Clause": [_BSD_CLAUSES + "Neither the name of the copyright holder nor the names of its contributors may be "
+                     "used to endorse or promote products derived from this software without specific prior written "
+                     "permission."],
+    "BSD-4-Clause": [_BSD_CLAUSES + "All advertising materials mentioning features or use of this software must display "
+                     "the following acknowledgement"],
+    "ISC": [_ISC, _ISC + ", provided that the above copyright notice and this permission notice appear in all copies."],
+    "0BSD": [_ISC + ". The software is provided as is"],
     "all-rights-reserved": ["All rights reserved."],
 }
+# What a notice must say, word for word, to be told from its siblings.
+_SAYS = {
+    "MIT": "mit|person obtaining|deal in|without restriction",
+    "MIT-0": "do so the software is provided",
+    "BSD-2-Clause": "with the distribution this software is provided",
+    "BSD-3-Clause": r"with the distribution (?:\w )?(?:neither the|the) names? of",
+    "BSD-4-Clause": "all advertising materials",
+    "0BSD": "hereby granted the software is provided",
+}
+
+
+def _add(name: str, title: str, version: str, *texts: str) -> None:
+    """Templates of a licence that its title and version tell from others."""
+    TEMPLATES[name] = [text.format(title=title, version=version) for text in texts]
+    title, number = re.escape(title.lower()), re.escape(version.removesuffix(".0"))
+    _SAYS[name] = (rf"(?=.*(?<!\S){title}(?!\S))"
+                   rf".*(?<!\S)(?:version|v|license|{title}) v?{number}(?:\.0)?")
+
+
+for _version in ("1.0", "1.1", "2.0"):
+    _add(f"Apache-{_version}", "Apache License", _version, "Licensed under the {title}, Version {version}.",
+         "Licensed under the {title} {version}.",
+         "Licensed under the {title}, Version {version} (the License); you may not use this file "
+         "except in compliance with the License.")
+    _add(f"MPL-{_version}", "Mozilla Public License", _version,
+         "This Source Code Form is subject to the terms of the {title}, v. {version}.",
+         "The contents of this file are subject to the {title} Version {version} (the License); you may not use "
+         "this file except in compliance with the License.")
+for _name, _title, _version in [
+        ("GPL-1.0", "General", "1"), ("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3"),
+        ("LGPL-2.0", "Library General", "2"), ("LGPL-2.1", "Lesser General", "2.1"),
+        ("LGPL-3.0", "Lesser General", "3"), ("AGPL-3.0", "Affero General", "3")]:
+    _add(_name, f"GNU {_title} Public License", _version,
+         "This work is licensed under the {title}, version {version}.",
+         "This work is licensed under version {version} of the {title}.",
+         "under the terms of the {title} version {version} as published by the Free Software Foundation",
+         "under the terms of the {title} as published by the Free Software Foundation, version {version} of the License.",
+         "under the terms of the {title} as published by the Free Software Foundation, "
+         "either version {version} of the License, or (at your option) any later version.")
+for _title in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND"):
+    for _version in ("1.0", "2.0", "2.5", "3.0", "4.0"):
+        _add(f"CC-{_title}-{_version}", f"CC {_title}", _version, "Licensed under {title} {version}.")
 
 _WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
 
@@ -60,6 +111,7 @@ def _words(text: str) -> list[str]:
 
 
 _NOTICES = [(name, _words(text)) for name, texts in TEMPLATES.items() for text in texts]
+_SURE = {name: re.compile(rf"(?<!\S)(?:{says})(?!\S)") for name, says in _SAYS.items()}
 _KNOWN = {word for _, words in _NOTICES for word in words}
 
 
@@ -147,8 +199,10 @@ def notices(text: str | None) -> list[tuple[str, float, int, int]]:
     for i, word in enumerate(words):
         if word in _KNOWN:
             places.setdefault(word, []).append(i)
+    # A version may be written otherwise than in the template, just after the stretch.
     some = [(n, n / len(template), first, stop, name) for name, template in _NOTICES
-            for first, stop, n in _stretches(words, places, template)]
+            for first, stop, n in _stretches(words, places, template)
+            if name not in _SURE or _SURE[name].search(" ".join(words[first:stop + 2]))]
     # Where notices overlap, the one with the most words found stays.
     kept: list[tuple[int, float, int, int, str]] = []
     for notice in sorted(some, key=lambda n: (-n[0], -n[1])):

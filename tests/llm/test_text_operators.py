@@ -69,6 +69,31 @@ def test_a_changed_word_of_a_notice_costs_only_itself():
         assert [(name, round(12 * share)) for name, share, _, _ in notices(changed)] == [("GPL-3.0", 11)]
 
 
+@pytest.mark.parametrize("text, name", [
+    ("Licensed under the Apache License, Version 1.1.", "Apache-1.1"),
+    ("Licensed under the Apache License v2.0", "Apache-2.0"),
+    ("Licensed under CC BY 3.0.", "CC-BY-3.0"),
+    ("Licensed under CC BY-SA 4.0.", "CC-BY-SA-4.0"),
+    ("This work is licensed under the GNU General Public License, version 2. See section 3.", "GPL-2.0"),
+    ("This work is licensed under the GNU General Public License v3.0", "GPL-3.0"),
+    ("This work is licensed under the GNU General Public License, version 9.", None),
+    *[(f"You can redistribute it and/or modify it under the terms of the GNU {title}General Public License as published "
+       f"by the Free Software Foundation; either version {version} of the License, or (at your option) any later "
+       "version.", name) for title, version, name in [
+           ("", "2", "GPL-2.0"), ("", "3", "GPL-3.0"), ("Lesser ", "2.1", "LGPL-2.1"), ("Affero ", "3", "AGPL-3.0")]],
+    *[("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+       "following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this "
+       "list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above "
+       "copyright notice, this list of conditions and the following disclaimer in the documentation and/or other "
+       f"materials provided with the distribution. {rest}", name) for rest, name in [
+           ("THIS SOFTWARE IS PROVIDED BY THE AUTHORS", "BSD-2-Clause"),
+           ("3. Neither the name of Some Company nor the names of its contributors may be used to endorse or promote "
+            "products derived from this software without specific prior written permission.", "BSD-3-Clause")]],
+])
+def test_sibling_licences_are_told_apart(text, name):
+    assert [found[0] for found in notices(f"Some text. {text} More text.")] == [name] * (name is not None)
+
+
 def test_pages_keep_the_article_only():
     model = trained(300)
     fresh = list(layouts(150, seed=77))

@@ -160,7 +160,8 @@ def _stretches(words: list[str], places: dict[str, list[int]], template: list[st
     width, begin = 2 * len(template) + 10, 0
     while begin < len(hits):
         near, left, best, until = Counter(), begin, None, len(words)
-        for i in hits[begin:]:
+        for at in range(begin, len(hits)):
+            i = hits[at]
             if i > until:
                 break
             near[words[i]] += 1
@@ -193,7 +194,8 @@ def _stretches(words: list[str], places: dict[str, list[int]], template: list[st
 
 
 def notices(text: str | None) -> list[tuple[str, float, int, int]]:
-    """Notices in a text: (licence, coverage, first word, number of words)."""
+    """Every notice in a text, the best first: (licence, coverage, first word,
+    number of words)."""
     words = _words(text) if text else []
     places: dict[str, list[int]] = {}
     for i, word in enumerate(words):
@@ -204,20 +206,18 @@ def notices(text: str | None) -> list[tuple[str, float, int, int]]:
             for first, stop, n in _stretches(words, places, template)
             if name not in _SURE or _SURE[name].search(" ".join(words[first:stop + 2]))]
     # Where notices overlap, the one with the most words found stays.
-    kept: list[tuple[int, float, int, int, str]] = []
-    for notice in sorted(some, key=lambda n: (-n[0], -n[1])):
-        if all(notice[3] <= k[2] or k[3] <= notice[2] for k in kept):
-            kept.append(notice)
-    found: dict[str, tuple[str, float, int, int]] = {}
-    for _, share, first, stop, name in kept:
-        if name not in found or share > found[name][1]:
-            found[name] = (name, share, first, stop - first)
-    return sorted(found.values(), key=lambda n: (-n[1], -n[3], n[2]))
+    kept: list[tuple[int, int, str, float]] = []
+    for _, share, first, stop, name in sorted(some, key=lambda n: (-n[0], -n[1])):
+        at = bisect_left(kept, (first,))
+        if (at == 0 or kept[at - 1][1] <= first) and (at == len(kept) or stop <= kept[at][0]):
+            kept.insert(at, (first, stop, name, share))
+    return sorted(((name, share, first, stop - first) for first, stop, name, share in kept),
+                  key=lambda n: (-n[1], -n[3], n[2]))
 
 
 def scan(docs: DataFrame) -> DataFrame:
-    """Add ``licenses`` to ``docs`` (``text`` and any other columns): the
-    best notice of each licence found, best first."""
+    """Add ``licenses`` to ``docs`` (``text`` and any other columns): every
+    notice found, best first."""
     @F.pandas_udf("array<struct<license string, coverage double, first_word int, n_words int>>")
     def found(texts: pd.Series) -> pd.Series:
         return pd.Series([[dict(zip(("license", "coverage", "first_word", "n_words"), n)) for n in notices(t)]

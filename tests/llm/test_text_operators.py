@@ -69,6 +69,13 @@ def test_a_changed_word_of_a_notice_costs_only_itself():
         assert [(name, round(12 * share)) for name, share, _, _ in notices(changed)] == [("GPL-3.0", 11)]
 
 
+def test_every_notice_of_a_licence_is_found():
+    text = "Released under the MIT License. " * 3 + "Some text. " * 20 + "All rights reserved. Distributed under the MIT License."
+    assert notices(text) == [("MIT", 1.0, 0, 5), ("MIT", 1.0, 5, 5), ("MIT", 1.0, 10, 5),
+                             ("all-rights-reserved", 1.0, 55, 3), ("MIT", 0.8, 59, 4)]
+    assert len(notices("Licensed under CC BY 4.0. All rights reserved. " * 500)) == 1000
+
+
 @pytest.mark.parametrize("text, name", [
     ("Licensed under the Apache License, Version 1.1.", "Apache-1.1"),
     ("Licensed under the Apache License v2.0", "Apache-2.0"),

@@ -3,7 +3,8 @@
 A document is its set of five-word shingles, and a signature of
 ``COORDINATES`` minima stands for the set. Signatures are posted under each
 coordinate-value pair. Documents as alike as ``LIKENESS`` agree on at least
-``MATCHES`` coordinates (one such pair in 50,000 at the limit misses that), so
+``MATCHES`` coordinates (of a trillion such pairs at the limit, one or two miss
+that), so
 
 * a document with fewer shared pairs than that has no partner (skipping),
 * and of the others only the rarest pairs need posting: two signatures with
@@ -37,7 +38,7 @@ from relata.sources.tables import read_table
 WORDS = 5
 LIKENESS = 75  # percent
 COORDINATES = 64
-MATCHES = 33
+MATCHES = 22
 
 _SKETCH = pa.schema([("row", pa.int64()), ("doc_id", pa.int64()), ("n_shingles", pa.int64()),
                      ("node", pa.int64()), ("signature", pa.list_(pa.int32()))])

@@ -69,6 +69,15 @@ def test_near_duplicates_equal_brute_force(docs, rows, empty):
     assert near_duplicates.grouped(empty).count() == 0
 
 
+def test_signatures_with_few_matches_are_still_compared(spark):
+    # Of a billion pairs at the limit of likeness, hardly one has fewer matches than this.
+    same = list(range(24))
+    nodes = spark.createDataFrame([(1, 100, same + [1000 + i for i in range(40)]), (2, 100, same + [2000 + i for i in range(40)])],
+                                  "node long, n_shingles long, signature array<int>")
+    pairs = near_duplicates._pivot_pairs(near_duplicates._postings(nodes))
+    assert [tuple(r) for r in near_duplicates._matching(pairs, nodes).collect()] == [(1, 2)]
+
+
 def test_scores_equal_brute_force_and_beat_the_base(docs, rows, empty):
     fold = F.when(F.col("doc_id") % 5 == 1, -1).otherwise((F.col("doc_id") % 2).cast("int"))
     found = {r["doc_id"]: r for r in ngram_scores.score(docs.select("doc_id", "text", fold.alias("fold"))).collect()}

@@ -100,3 +100,30 @@ def value_before(df: DataFrame, group: list[str], order_col: str, value: str, ou
         combined = F.greatest(F.col("_off"), F.col("_in_range"))
     return joined.withColumn(out, combined) \
                  .drop("_range", "_in_range", "_off", "_o_range", *[f"_o_{g}" for g in group])
+
+
+def running_totals(df: DataFrame, group: list[str], order: list, value: str, line: str, total: str,
+                   partitions: int | None = None) -> DataFrame:
+    """Number the rows of each ``group`` from 1 in ``order`` (sort columns that
+    leave no ties) as ``line``, and sum ``value`` up to each row as ``total``
+    (NULL counts as 0).
+
+    Rows are range-partitioned on (group, order), so a group may take many
+    tasks. Only the first group of a range can have rows in earlier ranges;
+    what those add is one row for each range, and is broadcast.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = _tag_ranges(df, n, [*[F.col(g).asc_nulls_first() for g in group], *order])
+    added = F.coalesce(F.col(value), F.lit(0).cast(df.schema[value].dataType))
+    earlier = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    before = ranged.groupBy("_range", *group).agg(F.count(F.lit(1)).alias("_n"), F.sum(added).alias("_t")) \
+                   .select(F.col("_range").alias("_b_range"), *[F.col(g).alias(f"_b_{g}") for g in group],
+                           F.sum("_n").over(earlier).alias("_n_before"), F.sum("_t").over(earlier).alias("_t_before")) \
+                   .filter(F.col("_n_before").isNotNull())
+    local = Window.partitionBy("_range", *group).orderBy(*order)
+    so_far = local.rowsBetween(Window.unboundedPreceding, 0)
+    on = [F.col("_range") == F.col("_b_range")] + [F.col(g).eqNullSafe(F.col(f"_b_{g}")) for g in group]
+    return (ranged.withColumns({"_line": F.row_number().over(local), "_sum": F.sum(added).over(so_far)})
+            .join(F.broadcast(before), on, "left")
+            .select(*df.columns, (F.col("_line") + F.coalesce("_n_before", F.lit(0))).alias(line),
+                    (F.col("_sum") + F.coalesce("_t_before", F.lit(0))).alias(total)))

@@ -48,9 +48,11 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists",
 
 
 def commit_table_set(spark: SparkSession, tables: dict[str, DataFrame],
-                     label: str, root: str | None = None) -> dict[str, DataFrame]:
+                     label: str, root: str | None = None,
+                     written: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
     """Write several tables as one version and commit it with a manifest,
-    below ``root`` or a fresh folder.
+    below ``root`` or a fresh folder. ``written`` names tables that already
+    lie below ``root``, each in the folder of its name.
 
     The manifest (table name to path) is written after every table, so a
     version without a manifest is incomplete and is ignored by
@@ -59,6 +61,8 @@ def commit_table_set(spark: SparkSession, tables: dict[str, DataFrame],
     root = root or new_output_dir(spark, label)
     paths = {name: f"{root}/{name}" for name in tables}
     write_tables({paths[name]: df for name, df in tables.items()})
+    tables = tables | (written or {})
+    paths = {name: f"{root}/{name}" for name in tables}
     manifest = spark.createDataFrame(sorted(paths.items()), "table_name string, path string")
     manifest.coalesce(1).write.mode("errorifexists").json(f"{root}/_manifest")
     return read_table_set(spark, root, {n: df.schema for n, df in tables.items()})

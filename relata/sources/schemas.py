@@ -32,6 +32,22 @@ _DDL = {
         "amount DECIMAL(18,2), currency STRING, description STRING, changed_by STRING, ip STRING"),
     "payroll_batches": (
         "batch_id BIGINT, company_account STRING, items STRING, changed_by STRING, ip STRING"),
+    "customer_registrations": (
+        "registration_id BIGINT, column_list ARRAY<STRING>, iin STRING, full_name STRING, phone STRING, "
+        "email STRING, status STRING, daily_limit_kzt DECIMAL(18,2), account_number STRING, "
+        "currency STRING, balance DECIMAL(18,2), is_active BOOLEAN"),
+    # Shop
+    "customer": (
+        "c_custkey BIGINT, c_name STRING, c_nationkey INT, c_acctbal DOUBLE, c_mktsegment STRING"),
+    "orders": (
+        "o_orderkey BIGINT, o_custkey BIGINT, o_orderstatus STRING, o_totalprice DOUBLE, "
+        "o_orderdate TIMESTAMP_NTZ, o_orderpriority STRING"),
+    "lineitem": (
+        "l_orderkey BIGINT, l_partkey BIGINT, l_suppkey BIGINT, l_linenumber INT, l_quantity DOUBLE, "
+        "l_extendedprice DOUBLE, l_discount DOUBLE, l_tax DOUBLE, l_returnflag STRING, "
+        "l_linestatus STRING, l_shipdate TIMESTAMP_NTZ"),
+    "part": (
+        "p_partkey BIGINT, p_name STRING, p_brand STRING, p_type STRING, p_size INT, p_retailprice DOUBLE"),
     # Org and staffing
     "departments": "dept_id BIGINT, dept_name STRING, location STRING",
     "staff": (
@@ -61,6 +77,11 @@ REQUIRED = {
     "audit_entries": ["log_id", "table_name", "action", "changed_at"],
     "transfer_requests": ["request_id", "requested_at"],
     "payroll_batches": ["batch_id", "company_account"],
+    "customer_registrations": ["registration_id"],
+    "customer": ["c_custkey"],
+    "orders": ["o_orderkey"],
+    "lineitem": ["l_orderkey"],
+    "part": ["p_partkey"],
     "departments": ["dept_id", "dept_name"],
     "staff": ["emp_id", "first_name", "last_name", "hire_date"],
     "projects": ["project_id", "project_name", "start_date", "status"],

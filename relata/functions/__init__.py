@@ -1,13 +1,13 @@
 """Column-level helpers. All are built-in Spark expressions (JVM side, inside
 whole-stage codegen); none is a Python UDF."""
 
-from relata.functions.text import full_name, pg_format_text, decimal_text
+from relata.functions.text import full_name
 from relata.functions.numeric import exact_avg, round_half_up, guarded_ratio
 from relata.functions.dates import completed_years, calendar_day
 from relata.functions.json import json_array_items, json_decimal, json_text, json_object_fields
 
 __all__ = [
-    "full_name", "pg_format_text", "decimal_text", "exact_avg", "round_half_up",
+    "full_name", "exact_avg", "round_half_up",
     "guarded_ratio", "completed_years", "calendar_day", "json_array_items",
     "json_decimal", "json_text", "json_object_fields",
 ]

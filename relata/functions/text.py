@@ -14,13 +14,3 @@ def full_name(first="first_name", last="last_name") -> Column:
     """first, one space, last, exactly as stored; NULL if either part is NULL."""
     return F.concat(_col(first), F.lit(" "), _col(last))
 
-
-def decimal_text(c) -> Column:
-    """A decimal written with its scale and no digit grouping (75000.00)."""
-    return _col(c).cast("string")
-
-
-def pg_format_text(template: str, *cols) -> Column:
-    """``format('%s ...', ...)`` where a NULL argument prints as the empty string."""
-    parts = [F.coalesce(_col(c).cast("string"), F.lit("")) for c in cols]
-    return F.format_string(template, *parts)

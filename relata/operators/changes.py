@@ -18,17 +18,30 @@ def update_where(df: DataFrame, where: Column, assignments: dict[str, Column]) -
                            for c, e in assignments.items()})
 
 
-def update_by_key(df: DataFrame, changes: DataFrame, key: list[str],
-                  cols: list[str]) -> DataFrame:
-    """Apply keyed changes as one bulk update. A change that sets a value to
-    NULL is kept: a ``matched`` flag decides, not ``coalesce``."""
-    ch = changes.select(*key, *[F.col(c).alias(f"_new_{c}") for c in cols]) \
-                .withColumn("_matched", F.lit(True))
-    joined = df.join(ch, key, "left")
-    hit = F.coalesce(F.col("_matched"), F.lit(False))
-    out = joined.withColumns({c: F.when(hit, F.col(f"_new_{c}")).otherwise(F.col(c))
-                              for c in cols})
-    return out.select(*df.columns)
+def sets(value: Column, when: Column | None = None) -> Column:
+    """A change for :func:`update_by_key`: set a column to ``value``, which may
+    be NULL; where ``when`` is not true the change leaves the column alone."""
+    change = F.struct(value.alias("value"))
+    return change if when is None else F.when(when, change)
+
+
+def update_by_key(df: DataFrame, changes: DataFrame, key: str, cols: list[str], order: list[str]) -> DataFrame:
+    """Apply a log of keyed changes as one bulk update.
+
+    ``changes`` has the ``key``, the ``order`` columns and, for each of
+    ``cols``, a change made by :func:`sets` (NULL: none). The log may come in
+    any order and name a key often: for each column, the last change in
+    ``order`` that sets it wins. Changes are reduced before the shuffle, so a
+    key with very many changes costs one row a task. Changes of unknown keys
+    have no effect."""
+    place = [F.col(c).alias(f"_{i}") for i, c in enumerate(order)]
+    last = changes.groupBy(F.col(key).alias("_key")).agg(*[
+        F.max(F.when(F.col(c).isNotNull(), F.struct(*place, F.col(c)[F.lit("value")].alias("value")))).alias(f"_new_{c}")
+        for c in cols])
+    joined = df.join(last, F.col(key) == F.col("_key"), "left")
+    return joined.withColumns({
+        c: F.when(F.col(f"_new_{c}").isNotNull(), F.col(f"_new_{c}.value").cast(df.schema[c].dataType)).otherwise(F.col(c))
+        for c in cols}).select(*df.columns)
 
 
 def delete_where(df: DataFrame, where: Column) -> DataFrame:
@@ -36,16 +49,6 @@ def delete_where(df: DataFrame, where: Column) -> DataFrame:
     return df.filter(~F.coalesce(where, F.lit(False)))
 
 
-def delete_restrict(parent: DataFrame, parent_key: str, doomed: Column,
-                    child: DataFrame, fk: str) -> tuple[DataFrame, DataFrame]:
-    """ON DELETE RESTRICT: returns (deletable parents, blocked parents)."""
-    cand = parent.filter(F.coalesce(doomed, F.lit(False)))
-    refs = child.select(F.col(fk).alias(parent_key)).dropna()
-    blocked = cand.join(refs, parent_key, "left_semi")
-    free = cand.join(refs, parent_key, "left_anti")
-    return free, blocked
-
-
 def delete_cascade(parent: DataFrame, parent_key: str, doomed: Column,
                    child: DataFrame, fk: str) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     """ON DELETE CASCADE: returns (new parent, new child, deleted parents,

@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from relata.operators.changes import delete_set_null
+from relata.operators.changes import delete_set_null, delete_where
 
 ACTIONS = ("cascade", "set null", "restrict")
 
@@ -92,7 +92,8 @@ def delete_rows(tables: dict[str, DataFrame], keys: dict[str, str], references:
     refused = totals(counts[True], "n").select("root")
     gone = {name: _union(rows).join(refused, "root", "left_anti").select("row").distinct()
             if counts[True] else _union(rows).select("row").distinct() for name, rows in doomed.items()}
-    changed = {table: tables[table].join(gone[table], F.col(keys[table]) == F.col("row"), "left_anti")}
+    changed = {table: tables[table].join(gone[table], F.col(keys[table]) == F.col("row"), "left_anti")
+               if counts[True] else delete_where(tables[table], where)}
     for ref in touched:
         child = changed.get(ref.table, tables[ref.table])
         if ref.on_delete == "cascade":

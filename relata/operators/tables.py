@@ -179,10 +179,11 @@ def add_column(df: DataFrame, name: str, dtype: str, default=None,
     return df.withColumn(name, F.lit(default).cast(dtype))
 
 
-def create_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
-    """Store a table: ``overwrite`` (drop and recreate), ``ignore`` (IF NOT
-    EXISTS) or ``error``; returns the stored table."""
-    df.write.mode({"error": "errorifexists"}.get(mode, mode)).parquet(path)
+def create_table(df: DataFrame, path: str, if_not_exists: bool = False) -> DataFrame:
+    """Store a new table and return it. A table that is there already is an
+    error, or with ``if_not_exists`` stays as it is and is returned; stored
+    files are never replaced."""
+    df.write.mode("ignore" if if_not_exists else "errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

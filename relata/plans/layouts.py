@@ -16,6 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from relata.functions.json import json_field_text, json_number_texts, json_object_fields
 from relata.session import new_output_dir
 from relata.sources import reads
 from relata.sources.schemas import SCHEMAS
@@ -104,45 +105,12 @@ def customers_by_email(layout: DataFrame, email: str) -> DataFrame:
     return layout.filter(F.col("email_key") == email.lower())
 
 
-_NUMBER_KINDS = ["TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE"]
-_NUMBER = r"(-?[0-9]+(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?)"
-
-
-def _written_number(text, key, v) -> F.Column:
-    """The digits of a top-level number exactly as written in ``text``.
-
-    Parsed JSON keeps a number's value but not its trailing zeros, so the
-    token after ``"key":`` is taken from the text itself, and used only when
-    it equals the parsed value (a nested field with the same name earlier in
-    the text cannot slip in with a different value)."""
-    escaped = F.regexp_replace(key, r"([\\^$.|?*+()\[\]{}])", r"\\$1")
-    pattern = F.concat(F.lit('"'), escaped, F.lit(r'"\s*:\s*'), F.lit(_NUMBER))
-    raw = F.call_function("regexp_extract", text, pattern, F.lit(1))
-    same = raw.try_cast("double") == F.try_variant_get(v, "$", "double")
-    return F.when((raw != "") & same, raw)
-
-
-def json_field_text(v, text=None, key=None) -> F.Column:
-    """A JSON value as text: strings unquoted, JSON null as 'null', numbers
-    with their digits as written (when ``text`` and ``key`` are given),
-    booleans, objects and arrays as compact JSON."""
-    kind = F.schema_of_variant(v)
-    is_number = kind.isin(*_NUMBER_KINDS) | kind.startswith("DECIMAL")
-    number = F.to_json(v) if text is None else F.coalesce(_written_number(text, key, v), F.to_json(v))
-    return (F.when(F.is_variant_null(v), F.lit("null"))
-            .when(kind == "STRING", F.try_variant_get(v, "$", "string"))
-            .when(is_number, number)
-            .otherwise(F.to_json(v)))
-
-
 def audit_key_values(audit_entries: DataFrame) -> DataFrame:
     """``log_id, key, value``: one row per top-level field of new_values
     when it is a JSON object."""
-    from relata.functions import json_object_fields
-    fields = audit_entries.select("log_id", "new_values",
+    fields = audit_entries.select("log_id", json_number_texts("new_values").alias("_numbers"),
                                   F.explode(json_object_fields("new_values")).alias("key", "_v"))
-    return fields.select("log_id", "key",
-                         json_field_text(F.col("_v"), F.col("new_values"), F.col("key")).alias("value"))
+    return fields.select("log_id", "key", json_field_text("_v", "_numbers", F.col("key")).alias("value"))
 
 
 @reads

@@ -66,6 +66,15 @@ def unique_violations(df: DataFrame, cols: list[str], id_col: str,
     return dup.unionByName(clash).distinct()
 
 
+def with_first_holder(df: DataFrame, key: str, id_col: str, eligible: Column, out: str) -> DataFrame:
+    """For rows that are entered one by one, by ascending ``id_col``: add as
+    ``out`` the first ``eligible`` row with the same ``key``, which is the one
+    to get it (NULL when there is none, and for a NULL key). Holders are found
+    by a grouped minimum, so no key gathers its rows in one task."""
+    holders = df.filter(eligible & F.col(key).isNotNull()).groupBy(F.col(key).alias("_held")).agg(F.min(id_col).alias(out))
+    return df.join(holders, F.col(key) == F.col("_held"), "left").drop("_held")
+
+
 def primary_key_violations(df: DataFrame, cols: list[str], id_col: str) -> DataFrame:
     """Rows breaking a primary key: a NULL key part, or a repeated key."""
     null_part = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols])

@@ -153,6 +153,22 @@ def apply_defaults(df: DataFrame, spec: TableSpec, as_of: dt.datetime | str | No
     return out.select(*[f.name for f in spec.schema.fields])
 
 
+def fill_omitted(df: DataFrame, spec: TableSpec, listed: str, columns: list[str] | None = None) -> DataFrame:
+    """Defaults for rows that each leave out other columns: the array column
+    ``listed`` names those that a row fills in. A named column keeps its value,
+    NULL included; any other takes its default (NULL when none), whatever it
+    holds. ``columns`` are those of ``spec`` that a row may fill in (all by
+    default); the others always take their default. ``NOW`` defaults are left
+    to the insert, which stamps all rows alike."""
+    changed = {}
+    for f in spec.schema.fields:
+        if f.name not in df.columns or spec.defaults.get(f.name) is NOW:
+            continue
+        named = F.coalesce(F.array_contains(listed, f.name), F.lit(False)) & F.lit(columns is None or f.name in columns)
+        changed[f.name] = F.when(named, F.col(f.name)).otherwise(F.lit(spec.defaults.get(f.name)).cast(f.dataType))
+    return df.withColumns(changed)
+
+
 def load_values(spark: SparkSession, spec: TableSpec, columns: list[str], rows: list[tuple],
                 as_of=None) -> DataFrame:
     """``INSERT … (columns) VALUES rows`` as a DataFrame: values given as

@@ -5,9 +5,11 @@ Decision rules, first failure wins: 'amount must be positive', 'unknown
 sender', 'customer inactive', 'unknown receiver', 'no rate', 'daily limit
 exceeded', 'insufficient funds'. The first five look at one request alone and
 are column expressions over joined lookups. The last two depend on the
-sender's earlier accepted requests and run in an ordered fold per sender.
-Money received in the same run is not spendable until the next run, so
-senders are independent of each other.
+sender's earlier accepted requests. Up to a sender's first refusal nothing was
+refused, so running sums decide, and one sender's requests may take many
+tasks; only the requests from there on are decided one by one. Money received
+in the same run is not spendable until the next run, so senders are
+independent of each other.
 """
 
 from __future__ import annotations
@@ -82,20 +84,19 @@ def resolve_requests(requests: DataFrame, bank_accounts: DataFrame, bank_custome
     funds looked up, and the first failing single-request rule as
     ``pre_reason``."""
     from relata.plans.payroll import accounts_by_number
-    reqs = requests.dropDuplicates(["request_id"])
-    senders = accounts_by_number(bank_accounts).select(
-        F.col("account_number").alias("from_account"), F.col("account_id").alias("from_account_id"))
+    to_kzt = rates_into(fx_rates)
+    # The lowest account of each number, with all that is asked about a sender.
+    lowest = F.min(F.struct("account_id", "customer_id", "currency", "balance"))
+    senders = bank_accounts.groupBy(F.col("account_number").alias("from_account")).agg(lowest.alias("_s")).select(
+        "from_account", F.col("_s.account_id").alias("from_account_id"), "_s.customer_id",
+        F.col("_s.currency").alias("acct_currency"), "_s.balance")
+    customers = bank_customers.select("customer_id", F.col("status").alias("customer_status"),
+                                      "daily_limit_kzt", F.lit(True).alias("_customer_found"))
+    senders = with_rate(senders.join(customers, "customer_id", "left"), "acct_currency", to_kzt, "acct_rate")
     receivers = accounts_by_number(bank_accounts, active_only=True).select(
         F.col("account_number").alias("to_account"), F.col("account_id").alias("to_account_id"))
-    acct = bank_accounts.select(F.col("account_id").alias("from_account_id"), "customer_id",
-                                F.col("currency").alias("acct_currency"), "balance")
-    cust = bank_customers.select("customer_id", F.col("status").alias("customer_status"),
-                                 "daily_limit_kzt", F.lit(True).alias("_customer_found"))
-    to_kzt = rates_into(fx_rates)
-    j = (reqs.join(senders, "from_account", "left").join(receivers, "to_account", "left")
-             .join(acct, "from_account_id", "left").join(cust, "customer_id", "left"))
+    j = requests.dropDuplicates(["request_id"]).join(senders, "from_account", "left").join(receivers, "to_account", "left")
     j = with_rate(j, "currency", to_kzt, "rate")
-    j = with_rate(j, "acct_currency", to_kzt, "acct_rate")
     reason = (F.when(F.col("amount").isNull() | (F.col("amount") <= 0), "amount must be positive")
               .when(F.col("from_account_id").isNull(), "unknown sender")
               .when(F.col("_customer_found").isNull() | ~F.coalesce(
@@ -111,18 +112,18 @@ def resolve_requests(requests: DataFrame, bank_accounts: DataFrame, bank_custome
 
 
 def _limit_and_funds(state, row):
-    """One step of the per-sender fold over (day, spent today, accepted)."""
+    """One step of the per-sender fold over (day, spent today, accepted),
+    which starts from what was accepted before the sender's first refusal."""
     if state is None:
-        state = {"day": None, "today": Decimal(0), "accepted": Decimal(0)}
+        state = {"day": row["day"], "today": row["day_before"], "accepted": row["all_before"]}
     if row["day"] != state["day"]:
         state["day"], state["today"] = row["day"], Decimal(0)
     amt = row["kzt_exact"]
     limit = row["daily_limit_kzt"]
-    prior = row["prior_spend"] if row["prior_spend"] is not None else Decimal(0)
     available = row["available_kzt"]
-    if limit is not None and prior + state["today"] + amt > limit:
+    if limit is not None and row["prior_spend"] + state["today"] + amt > limit:
         reason = "daily limit exceeded"
-    elif available is None or available - state["accepted"] - row["carried"] < amt:
+    elif available is None or available - state["accepted"] < amt:
         reason = "insufficient funds"
     else:
         reason = None
@@ -131,31 +132,48 @@ def _limit_and_funds(state, row):
     return state, {"request_id": row["request_id"], "fold_reason": reason}
 
 
+def sums_before(candidates: DataFrame) -> DataFrame:
+    """Add to each candidate its place ``line`` among its sender's requests and
+    what these ask for before it: in all (``all_before``) and that day
+    (``day_before``). A sender's requests may be split over many tasks."""
+    from relata.operators.ids import running_totals
+    money = "decimal(38,8)"
+    total = running_totals(candidates, ["from_account_id"], [F.col("requested_at"), F.col("request_id")], "kzt_exact",
+                           "line", "_total")
+    summed = total.withColumn("all_before", (F.col("_total") - F.col("kzt_exact")).cast(money)).drop("_total")
+    days = summed.groupBy("from_account_id", "day").agg(F.min("all_before").alias("_earlier_days"))
+    return summed.join(days, ["from_account_id", "day"]) \
+                 .withColumn("day_before", (F.col("all_before") - F.col("_earlier_days")).cast(money)).drop("_earlier_days")
+
+
+def from_first_refusal(summed: DataFrame) -> DataFrame:
+    """The candidates from each sender's first refusal on; all others are
+    accepted."""
+    asked = F.col("kzt_exact")
+    refused = (F.coalesce(F.col("prior_spend") + F.col("day_before") + asked > F.col("daily_limit_kzt"), F.lit(False))
+               | F.coalesce(F.col("available_kzt") - F.col("all_before") < asked, F.lit(True)))
+    first = summed.filter(refused).groupBy("from_account_id").agg(F.min("line").alias("_first"))
+    return summed.join(first, "from_account_id").filter(F.col("line") >= F.col("_first")).drop("_first", "line")
+
+
 def decide_transfers(resolved: DataFrame, ledger_txns: DataFrame,
                      earlier: DataFrame | None = None) -> DataFrame:
     """Outcome per resolved request. ``earlier`` holds outcomes stored by
-    previous runs (``from_account_id, day, amount_kzt_exact, outcome``);
-    their accepted amounts count as already spent."""
+    previous runs (``from_account_id, day, kzt_exact, outcome``); what they
+    accepted counts towards the daily limit. It has left the balances
+    already, from which ``resolved`` takes the available funds."""
     from relata.plans.ledger import daily_sender_spend
-    spend = daily_sender_spend(ledger_txns).select("from_account_id", "day",
-                                                   F.col("spent_kzt").alias("_ledger_spend"))
-    cand = resolved.filter(F.col("pre_reason").isNull()).join(spend, ["from_account_id", "day"], "left")
+    money = "decimal(38,8)"
+    spend = daily_sender_spend(ledger_txns).select("from_account_id", "day", F.col("spent_kzt").cast(money).alias("_spent"))
     if earlier is not None:
-        acc = earlier.filter(F.col("outcome") == "completed")
-        per_day = acc.groupBy("from_account_id", "day").agg(F.sum("kzt_exact").alias("_run_day"))
-        per_acct = acc.groupBy("from_account_id").agg(F.sum("kzt_exact").alias("_run_all"))
-        cand = cand.join(per_day, ["from_account_id", "day"], "left").join(per_acct, "from_account_id", "left")
-    else:
-        cand = cand.withColumn("_run_day", F.lit(None).cast("decimal(38,8)")) \
-                   .withColumn("_run_all", F.lit(None).cast("decimal(38,8)"))
-    zero = F.lit(Decimal("0")).cast("decimal(38,8)")
-    cand = cand.select(
-        "from_account_id", "requested_at", "request_id", "day", "kzt_exact", "daily_limit_kzt",
-        "available_kzt",
-        (F.coalesce(F.col("_ledger_spend"), zero) + F.coalesce(F.col("_run_day"), zero))
-        .cast("decimal(38,8)").alias("prior_spend"),
-        F.coalesce(F.col("_run_all"), zero).cast("decimal(38,8)").alias("carried"))
-    folded = ordered_fold(cand, "from_account_id", ["requested_at", "request_id"],
+        spend = spend.unionByName(earlier.filter(F.col("outcome") == "completed").select(
+            "from_account_id", "day", F.col("kzt_exact").cast(money).alias("_spent")))
+    spend = spend.groupBy("from_account_id", "day").agg(F.sum("_spent").cast(money).alias("_spent"))
+    candidates = resolved.filter(F.col("pre_reason").isNull()).join(spend, ["from_account_id", "day"], "left").select(
+        "from_account_id", "requested_at", "request_id", "day", F.col("kzt_exact").cast(money).alias("kzt_exact"),
+        "daily_limit_kzt", "available_kzt",
+        F.coalesce(F.col("_spent"), F.lit(0).cast(money)).alias("prior_spend"))
+    folded = ordered_fold(from_first_refusal(sums_before(candidates)), "from_account_id", ["requested_at", "request_id"],
                           _limit_and_funds, "request_id bigint, fold_reason string")
     out = resolved.join(folded, "request_id", "left")
     reason = F.coalesce(F.col("pre_reason"), F.col("fold_reason"))
@@ -191,7 +209,9 @@ def decide_and_store(transfer_requests: DataFrame, bank_accounts: DataFrame,
                      state_dir: str) -> tuple[DataFrame, str]:
     """Decide the requests not yet decided below ``state_dir`` and store
     their outcomes (with new transaction ids for completed ones) once, in a
-    new run folder. Returns the stored outcomes and the run folder."""
+    new run folder. Funds are those that the last run left, so money received
+    in earlier runs can be spent. Returns the stored outcomes and the run
+    folder."""
     from relata.operators.ids import assign_serial
     from relata.operators.storage import materialize, write_table
 
@@ -202,8 +222,9 @@ def decide_and_store(transfer_requests: DataFrame, bank_accounts: DataFrame,
         reqs = reqs.join(earlier.select("request_id"), "request_id", "left_anti")
         max_id = max_id.unionByName(earlier.agg(F.max("transaction_id").alias("m"))) \
                        .agg(F.max("m").alias("m"))
-    resolved = resolve_requests(reqs, bank_accounts, bank_customers, fx_rates)
-    # Stored once in the shared folder: the id numbering reads it repeatedly.
+    accounts = _latest_posting(transfer_requests.sparkSession, state_dir, "bank_accounts", bank_accounts)
+    # Both are stored once in the shared folder, as later steps read them repeatedly.
+    resolved = materialize(resolve_requests(reqs, accounts, bank_customers, fx_rates), "resolved_requests")
     decided = materialize(decide_transfers(resolved, ledger_txns, earlier), "transfer_decisions")
     done = assign_serial(decided.filter(F.col("outcome") == "completed"),
                          ["requested_at", "request_id"], "transaction_id", max_id)
@@ -223,8 +244,8 @@ def run_transfers(transfer_requests: DataFrame, bank_accounts: DataFrame,
     rows and audit rows are derived from them. The manifest of these tables,
     written last, commits outcomes and postings at once: a run that stopped
     before it never happened. A later run skips requests already decided,
-    counts their accepted amounts as spent, posts to the balances that the
-    last run left, and numbers audit rows after the last run's (or after
+    counts their accepted amounts towards the daily limits, decides from and
+    posts to the balances that the last run left, and numbers audit rows after the last run's (or after
     ``audit_entries``, or from 1).
     """
     from relata.operators.storage import commit_table_set

@@ -2,6 +2,7 @@
 and updates through views, snapshots and repeated posting runs."""
 
 import os
+from collections import Counter
 from decimal import Decimal
 
 import pyarrow.parquet as pq
@@ -53,16 +54,18 @@ def test_empty_tables_reconcile_to_zero(spark):
 def test_postings_of_two_runs_add_up(spark, sf0001, tmp_path):
     t = Tables(spark, sf0001)
     args = (t.bank_accounts, t.bank_customers, t.fx_rates, t.ledger_txns)
-    requests, both, once = t.transfer_requests, str(tmp_path / "two"), str(tmp_path / "one")
-    transfers.run_transfers(requests.filter("requested_at < '2024-02-15'"), *args, state_dir=both)
-    transfers.run_transfers(requests, *args, state_dir=both)
-    transfers.run_transfers(requests, *args, state_dir=once)
-
-    def balances(state):
-        accounts = transfers._latest_posting(spark, state, "bank_accounts", None)
-        return {r.account_id: r.balance for r in accounts.collect()}
-
-    assert balances(both) == balances(once) != {r.account_id: r.balance for r in t.bank_accounts.collect()}
-    audit = spark.read.parquet(f"{both}/run-*/posting/audit_entries").select("log_id").collect()
+    requests, state = t.transfer_requests, str(tmp_path / "two")
+    transfers.run_transfers(requests.filter("requested_at < '2024-02-15'"), *args, state_dir=state)
+    transfers.run_transfers(requests, *args, state_dir=state)
+    # Every accepted amount has moved once, whichever run accepted it.
+    moved = Counter()
+    for r in transfers.read_decided(spark, state).filter("outcome = 'completed'").collect():
+        moved[r.from_account_id] -= r.amount_kzt
+        moved[r.to_account_id] += r.amount_kzt
+    left = {r.account_id: r.balance for r in transfers._latest_posting(spark, state, "bank_accounts", None).collect()}
+    home = t.bank_accounts.filter("currency = 'KZT' and balance is not null").collect()
+    assert {r.account_id: left[r.account_id] - r.balance for r in home} == {r.account_id: moved[r.account_id] for r in home}
+    assert any(moved[r.account_id] for r in home)
+    audit = spark.read.parquet(f"{state}/run-*/posting/audit_entries").select("log_id").collect()
     assert sorted(r.log_id for r in audit) == list(range(1, len(audit) + 1))
     assert len(audit) == requests.select("request_id").distinct().count()

@@ -163,6 +163,53 @@ def test_fold_matches_serial_model(spark, seed):
         and want[1003][4] == "completed"
 
 
+def test_runs_in_a_row_match_serial_model(spark, tmp_path):
+    customers, accounts, rates, ledger, requests = _tables(4)
+    f, state = _frames(spark, 4), str(tmp_path / "state")
+    for ids in ("request_id % 3 = 1", "request_id % 3 = 2", "request_id % 3 = 0"):
+        part = f["transfer_requests"].filter(ids)
+        found = transfers.run_transfers(part, f["bank_accounts"], f["bank_customers"], f["fx_rates"], f["ledger_txns"],
+                                        state_dir=state)
+        rows = {r.request_id: (r.request_id, r.from_account_id, r.to_account_id, r.amount_kzt, r.outcome, r.reason)
+                for r in found.collect()}
+        assert rows == _serial_model(customers, accounts, rates, ledger, [tuple(r) for r in part.collect()])
+        # The next run starts from the balances and ledger rows of this one.
+        accounts = [tuple(r) for r in transfers._latest_posting(spark, state, "bank_accounts", None).collect()]
+        posted = found.filter("outcome = 'completed'").collect()
+        ledger = ledger + [(None, r.from_account_id, None, None, None, None, r.kzt_exact, None, None, r.requested_at) for r in posted]
+    assert posted
+
+
+def test_received_money_is_spendable_in_the_next_run(spark, tmp_path):
+    f, day = _frames(spark, 5), dt.datetime(2024, 2, 1)
+    accounts = spark.createDataFrame([(1, 1, "A", "KZT", D(100), True, day, None), (2, 2, "B", "KZT", D(0), True, day, None)],
+                                     SCHEMAS["bank_accounts"])
+    requests = [(1, day, "A", "B", D(80), "KZT", None, None, None), (2, day, "B", "A", D(50), "KZT", None, None, None),
+                (3, day, "B", "A", D(50), "KZT", None, None, None), (4, day, "B", "A", D(50), "KZT", None, None, None)]
+    outcomes = {}
+    for batch in (requests[:2], requests[2:]):
+        found = transfers.run_transfers(spark.createDataFrame(batch, SCHEMAS["transfer_requests"]), accounts, f["bank_customers"],
+                                        f["fx_rates"], f["ledger_txns"], state_dir=str(tmp_path / "state"))
+        outcomes |= {r.request_id: r.reason for r in found.collect()}
+    assert outcomes == {1: None, 2: "insufficient funds", 3: None, 4: "insufficient funds"}
+
+
+def test_only_requests_from_the_first_refusal_on_are_folded(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from relata.operators import ids
+    start = dt.datetime(2024, 2, 1)
+    rows = [(1 + (i % 9 == 0), start + dt.timedelta(minutes=i), i, start.date(), D(1), None, D(700), D(0)) for i in range(900)]
+    candidates = spark.createDataFrame(rows, "from_account_id long, requested_at timestamp_ntz, request_id long, day date, "
+                                             "kzt_exact decimal(38,8), daily_limit_kzt decimal(18,2), "
+                                             "available_kzt decimal(38,8), prior_spend decimal(38,8)")
+    tagged, real = [], ids._tag_ranges
+    monkeypatch.setattr(ids, "_tag_ranges", lambda *a: tagged.append(real(*a)) or tagged[-1])
+    left = transfers.from_first_refusal(transfers.sums_before(candidates.repartition(5))).collect()
+    assert len(left) == 100 and {(r.from_account_id, r.all_before >= 700) for r in left} == {(1, True)}
+    assert tagged[0].filter(F.col("from_account_id") == 1).select("_range").distinct().count() > 3  # the hot sender's tasks
+
+
 def test_rerun_decides_nothing_twice(spark, tmp_path):
     f = _frames(spark, 3)
     args = (f["transfer_requests"], f["bank_accounts"], f["bank_customers"], f["fx_rates"], f["ledger_txns"])

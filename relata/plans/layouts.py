@@ -63,11 +63,17 @@ def layout_ledger_by_date(ledger_txns: DataFrame) -> DataFrame:
 LAYOUT_LEDGER_BY_DATE_SQL = "SELECT *, CAST(created_at AS DATE) AS day FROM ledger_txns"
 
 
-def write_by_key(df: DataFrame, keys: list[str], path: str) -> None:
+def write_by_key(df: DataFrame, keys: list[str], path: str, also: list[str] | None = None) -> None:
     """Range-cluster and sort by ``keys`` so each file covers a narrow key
-    range and its row-group statistics skip the rest."""
-    (df.repartitionByRange(_partitions(df), *keys).sortWithinPartitions(*keys)
-     .write.mode("errorifexists").parquet(path))
+    range and its row-group statistics skip the rest. Columns in ``also`` get
+    Bloom filters, by which lookups of one value skip row groups although
+    these columns are not sorted."""
+    writer = df.repartitionByRange(_partitions(df), *keys).sortWithinPartitions(*keys).write.mode("errorifexists")
+    for column in also or []:
+        # Parquet leaves the filter out of a column that it codes by a dictionary.
+        writer = writer.option(f"parquet.bloom.filter.enabled#{column}", "true") \
+                       .option(f"parquet.enable.dictionary#{column}", "false")
+    writer.parquet(path)
 
 
 @reads
@@ -135,10 +141,11 @@ def audit_rows_with(audit_entries: DataFrame, lookup: DataFrame, key: str,
 @reads
 def layout_ledger_by_pair(ledger_txns: DataFrame) -> DataFrame:
     """The ledger range-clustered and sorted by (sender, receiver). Range
-    boundaries on the pair split the hot sender's rows over many files."""
+    boundaries on the pair split the hot sender's rows over many files. Bloom
+    filters on the receiver let a lookup without a sender skip row groups."""
     spark = ledger_txns.sparkSession
     path = new_output_dir(spark, "ledger_by_pair")
-    write_by_key(ledger_txns, ["from_account_id", "to_account_id"], path)
+    write_by_key(ledger_txns, ["from_account_id", "to_account_id"], path, also=["to_account_id"])
     return spark.read.schema(SCHEMAS["ledger_txns"]).parquet(path)
 
 
@@ -148,3 +155,7 @@ LAYOUT_LEDGER_BY_PAIR_SQL = "SELECT * FROM ledger_txns"
 def ledger_pair(layout: DataFrame, from_account_id: int, to_account_id: int) -> DataFrame:
     return layout.filter((F.col("from_account_id") == from_account_id)
                          & (F.col("to_account_id") == to_account_id))
+
+
+def ledger_received(layout: DataFrame, to_account_id: int) -> DataFrame:
+    return layout.filter(F.col("to_account_id") == to_account_id)

@@ -21,7 +21,7 @@ from relata.functions.money import (convert, latest_rates, rates_from, rates_int
 from relata.operators.constraints import (duplicate_key_rows, enforce, foreign_key_violations,
                                           in_list_violations, union_violations)
 from relata.operators.ids import assign_serial
-from relata.operators.storage import commit_table_set, write_tables
+from relata.operators.storage import commit_table_set, write_table, write_tables
 from relata.session import new_output_dir
 from relata.sources import reads
 from relata.sources.specs import CUSTOMER_STATUSES
@@ -250,12 +250,15 @@ def post_balances(bank_accounts: DataFrame, ledger_txns: DataFrame, fx_rates: Da
         "account_id", F.when(F.col("direction") == "out", -F.col("amount"))
                        .otherwise(F.col("amount")).alias("signed_kzt"))
     posted = apply_postings(bank_accounts, posting_legs(legs, bank_accounts, fx_rates))
-    stored = commit_table_set(bank_accounts.sparkSession, {
-        "bank_accounts": posted.withColumn("balance", F.col("new_balance")).select(*bank_accounts.columns),
-        "postings": posted.select("account_id", "old_balance", "new_balance", "posted_legs",
-                                  "unposted_legs"),
-    }, "post_balances")
-    return stored["postings"]
+    # The postings are stored first, and the new balances come from them.
+    root = new_output_dir(bank_accounts.sparkSession, "post_balances")
+    postings = write_table(posted.select("account_id", "old_balance", "new_balance", "posted_legs",
+                                         "unposted_legs"), f"{root}/postings")
+    balances = postings.select("account_id", F.col("new_balance").alias("_new"))
+    accounts = bank_accounts.join(balances, "account_id").withColumn("balance", F.col("_new"))
+    commit_table_set(bank_accounts.sparkSession, {"bank_accounts": accounts.select(*bank_accounts.columns)},
+                     "post_balances", root, {"postings": postings})
+    return postings
 
 
 POST_BALANCES_SQL = f"""
@@ -439,12 +442,13 @@ def account_delete_blockers(bank_accounts: DataFrame, ledger_txns: DataFrame) ->
     report = cand.join(refs, "account_id", "left").select(
         "account_id", F.coalesce(F.col("n_refs"), F.lit(0)).cast("bigint").alias("n_refs")) \
         .withColumn("blocked", F.col("n_refs") > 0)
+    # The report is stored first, so the ledger is counted once.
+    root = new_output_dir(bank_accounts.sparkSession, "account_delete")
+    report = write_table(report, f"{root}/delete_report")
     deleted = report.filter(~F.col("blocked")).select("account_id")
-    stored = commit_table_set(bank_accounts.sparkSession, {
-        "delete_report": report,
-        "bank_accounts": bank_accounts.join(deleted, "account_id", "left_anti"),
-    }, "account_delete")
-    return stored["delete_report"]
+    commit_table_set(bank_accounts.sparkSession, {"bank_accounts": bank_accounts.join(deleted, "account_id", "left_anti")},
+                     "account_delete", root, {"delete_report": report})
+    return report
 
 
 ACCOUNT_DELETE_BLOCKERS_SQL = """
@@ -464,11 +468,12 @@ LEDGER_TABLES = ["bank_customers", "bank_accounts", "fx_rates", "ledger_txns", "
 
 def reconcile(source: DataFrame, copy: DataFrame) -> DataFrame:
     """Whole-row multiset comparison in one grouped shuffle: rows are counted
-    +1 from the source and -1 from the copy per distinct row (NULLs equal)."""
-    cols = source.columns
-    tagged = source.select(*cols, F.lit(1).alias("_side")).unionByName(
-        copy.select(*cols, F.lit(-1).alias("_side")))
-    per_row = tagged.groupBy(*cols).agg(F.sum("_side").alias("_d"),
+    +1 from the source and -1 from the copy per distinct row (NULLs equal).
+    A row is known by the digest of all its values, so long texts are not
+    shuffled."""
+    row = F.sha2(F.to_json(F.struct(*source.columns), {"ignoreNullFields": "false"}), 256).alias("_row")
+    tagged = source.select(row, F.lit(1).alias("_side")).unionByName(copy.select(row, F.lit(-1).alias("_side")))
+    per_row = tagged.groupBy("_row").agg(F.sum("_side").alias("_d"),
                                         F.count_if(F.col("_side") == 1).alias("_src"),
                                         F.count_if(F.col("_side") == -1).alias("_cpy"))
     return per_row.agg(

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 from decimal import Decimal
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -157,17 +158,16 @@ def from_first_refusal(summed: DataFrame) -> DataFrame:
 
 
 def decide_transfers(resolved: DataFrame, ledger_txns: DataFrame,
-                     earlier: DataFrame | None = None) -> DataFrame:
-    """Outcome per resolved request. ``earlier`` holds outcomes stored by
-    previous runs (``from_account_id, day, kzt_exact, outcome``); what they
-    accepted counts towards the daily limit. It has left the balances
-    already, from which ``resolved`` takes the available funds."""
+                     sender_days: DataFrame | None = None) -> DataFrame:
+    """Outcome per resolved request. ``sender_days`` holds what earlier runs
+    accepted (``from_account_id, day, accepted_kzt``), which counts towards
+    the daily limit. It has left the balances already, from which
+    ``resolved`` takes the available funds."""
     from relata.plans.ledger import daily_sender_spend
     money = "decimal(38,8)"
     spend = daily_sender_spend(ledger_txns).select("from_account_id", "day", F.col("spent_kzt").cast(money).alias("_spent"))
-    if earlier is not None:
-        spend = spend.unionByName(earlier.filter(F.col("outcome") == "completed").select(
-            "from_account_id", "day", F.col("kzt_exact").cast(money).alias("_spent")))
+    if sender_days is not None:
+        spend = spend.unionByName(sender_days.withColumnRenamed("accepted_kzt", "_spent"))
     spend = spend.groupBy("from_account_id", "day").agg(F.sum("_spent").cast(money).alias("_spent"))
     candidates = resolved.filter(F.col("pre_reason").isNull()).join(spend, ["from_account_id", "day"], "left").select(
         "from_account_id", "requested_at", "request_id", "day", F.col("kzt_exact").cast(money).alias("kzt_exact"),
@@ -204,40 +204,53 @@ def transfer_ledger_rows(outcomes: DataFrame) -> DataFrame:
         F.col("requested_at").alias("completed_at"), "description")
 
 
-def decide_and_store(transfer_requests: DataFrame, bank_accounts: DataFrame,
-                     bank_customers: DataFrame, fx_rates: DataFrame, ledger_txns: DataFrame,
-                     state_dir: str) -> tuple[DataFrame, str]:
-    """Decide the requests not yet decided below ``state_dir`` and store
-    their outcomes (with new transaction ids for completed ones) once, in a
-    new run folder. Funds are those that the last run left, so money received
-    in earlier runs can be spent. Returns the stored outcomes and the run
-    folder."""
+class RunState(NamedTuple):
+    """What a run needs to know of the runs before it, however many they
+    were: the balances they left, what they accepted by sender and day, and
+    the last ids that they gave out."""
+
+    accounts: DataFrame
+    sender_days: DataFrame | None
+    transaction_id: int
+    log_id: int
+
+
+def first_state(bank_accounts: DataFrame, ledger_txns: DataFrame, audit_entries: DataFrame | None = None) -> RunState:
+    """The state before any run."""
+    top = ledger_txns.agg(F.max("transaction_id")).first()[0] or 0
+    log = audit_entries.agg(F.max("log_id")).first()[0] or 0 if audit_entries is not None else 0
+    return RunState(bank_accounts, None, top, log)
+
+
+def _stored_state(spark, run: str, first: RunState) -> RunState:
+    """The state that a committed run left. The given ledger may have grown
+    since, so ids go on from the higher one."""
+    read = lambda table: spark.read.parquet(f"{run}/posting/{table}")
+    last = read("last_ids").first()
+    return RunState(read("bank_accounts"), read("sender_days"), max(last["transaction_id"], first.transaction_id), last["log_id"])
+
+
+def decide_and_store(requests: DataFrame, state: RunState, bank_customers: DataFrame, fx_rates: DataFrame,
+                     ledger_txns: DataFrame, run_dir: str) -> DataFrame:
+    """Decide requests and store their outcomes once below ``run_dir``, with
+    new transaction ids for completed ones. Funds are those that the last run
+    left, so money received in earlier runs can be spent."""
     from relata.operators.ids import assign_serial
     from relata.operators.storage import materialize, write_table
-
-    earlier = read_decided(transfer_requests.sparkSession, state_dir)
-    reqs = transfer_requests
-    max_id = ledger_txns.agg(F.max("transaction_id").alias("m"))
-    if earlier is not None:
-        reqs = reqs.join(earlier.select("request_id"), "request_id", "left_anti")
-        max_id = max_id.unionByName(earlier.agg(F.max("transaction_id").alias("m"))) \
-                       .agg(F.max("m").alias("m"))
-    accounts = _latest_posting(transfer_requests.sparkSession, state_dir, "bank_accounts", bank_accounts)
     # Both are stored once in the shared folder, as later steps read them repeatedly.
-    resolved = materialize(resolve_requests(reqs, accounts, bank_customers, fx_rates), "resolved_requests")
-    decided = materialize(decide_transfers(resolved, ledger_txns, earlier), "transfer_decisions")
+    resolved = materialize(resolve_requests(requests, state.accounts, bank_customers, fx_rates), "resolved_requests")
+    decided = materialize(decide_transfers(resolved, ledger_txns, state.sender_days), "transfer_decisions")
     done = assign_serial(decided.filter(F.col("outcome") == "completed"),
-                         ["requested_at", "request_id"], "transaction_id", max_id)
+                         ["requested_at", "request_id"], "transaction_id", state.transaction_id)
     numbered = done.unionByName(decided.filter(F.col("outcome") != "completed")
                                 .withColumn("transaction_id", F.lit(None).cast("bigint")))
-    run_dir = f"{state_dir}/run-{_run_label()}"
-    outcomes = write_table(numbered, f"{run_dir}/outcomes")
-    return outcomes, run_dir
+    return write_table(numbered, f"{run_dir}/outcomes")
 
 
 def run_transfers(transfer_requests: DataFrame, bank_accounts: DataFrame,
                   bank_customers: DataFrame, fx_rates: DataFrame, ledger_txns: DataFrame,
-                  audit_entries: DataFrame | None = None, state_dir: str | None = None) -> DataFrame:
+                  audit_entries: DataFrame | None = None, state_dir: str | None = None,
+                  batch: int | None = None) -> DataFrame:
     """Decide the undecided requests and post them.
 
     Outcomes are stored once per run below ``state_dir``; balances, ledger
@@ -245,8 +258,12 @@ def run_transfers(transfer_requests: DataFrame, bank_accounts: DataFrame,
     written last, commits outcomes and postings at once: a run that stopped
     before it never happened. A later run skips requests already decided,
     counts their accepted amounts towards the daily limits, decides from and
-    posts to the balances that the last run left, and numbers audit rows after the last run's (or after
-    ``audit_entries``, or from 1).
+    posts to the balances that the last run left, and numbers audit rows after
+    the last run's (or after ``audit_entries``, or from 1).
+
+    ``batch`` is for streams, which number their batches from 0 and pass each
+    request once: a batch that is committed already is not decided again, and
+    any other reads the state of the batch before it, but no earlier outcome.
     """
     from relata.operators.storage import commit_table_set
     from relata.plans.audit import number_audit_rows, transfer_audit_rows
@@ -255,31 +272,50 @@ def run_transfers(transfer_requests: DataFrame, bank_accounts: DataFrame,
 
     spark = transfer_requests.sparkSession
     state_dir = state_dir or new_output_dir(spark, "transfers")
-    outcomes, run_dir = decide_and_store(transfer_requests, bank_accounts, bank_customers,
-                                         fx_rates, ledger_txns, state_dir)
-    accounts = _latest_posting(spark, state_dir, "bank_accounts", bank_accounts)
-    posted = apply_postings(accounts, transfer_postings(outcomes, bank_accounts, fx_rates))
-    audit = number_audit_rows(transfer_audit_rows(outcomes),
-                              _latest_posting(spark, state_dir, "audit_entries", audit_entries))
+    if batch is not None and (done := _committed_runs(spark, state_dir, batch)):
+        return spark.read.parquet(f"{done[0]}/outcomes")
+    state, before = first_state(bank_accounts, ledger_txns, audit_entries), []
+    if batch is None or batch > 0:
+        before = _committed_runs(spark, state_dir, None if batch is None else batch - 1)
+    if before:
+        state = _stored_state(spark, before[-1], state)
+        if batch is None:
+            decided = spark.read.parquet(*[f"{r}/outcomes" for r in before]).select("request_id")
+            transfer_requests = transfer_requests.join(decided, "request_id", "left_anti")
+
+    run_dir = f"{state_dir}/run-{_run_label(batch)}"
+    outcomes = decide_and_store(transfer_requests, state, bank_customers, fx_rates, ledger_txns, run_dir)
+    completed, total = outcomes.agg(F.count("transaction_id"), F.count(F.lit(1))).first()
+    posted = apply_postings(state.accounts, transfer_postings(outcomes, bank_accounts, fx_rates))
+    spent = outcomes.filter(F.col("outcome") == "completed").select("from_account_id", "day", F.col("kzt_exact").alias("accepted_kzt"))
+    if state.sender_days is not None:
+        spent = spent.unionByName(state.sender_days)
+    last_log = spark.createDataFrame([(state.log_id,)], "log_id bigint")
     commit_table_set(spark, {
         "bank_accounts": posted.withColumn("balance", F.col("new_balance")).select(*bank_accounts.columns),
         "ledger_txns": transfer_ledger_rows(outcomes),
-        "audit_entries": audit,
+        "audit_entries": number_audit_rows(transfer_audit_rows(outcomes), last_log),
+        "sender_days": spent.groupBy("from_account_id", "day").agg(F.sum("accepted_kzt").cast("decimal(38,8)").alias("accepted_kzt")),
+        "last_ids": spark.createDataFrame([(state.transaction_id + completed, state.log_id + total)],
+                                          "transaction_id bigint, log_id bigint"),
     }, "transfer_posting", f"{run_dir}/posting")
     return outcomes
 
 
-def _run_label() -> str:
+def _run_label(batch: int | None = None) -> str:
+    """A new name for a run; a batch that failed may have left one behind."""
     import uuid
-    return f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    place = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}" if batch is None else f"{batch:012d}"
+    return f"{place}-{uuid.uuid4().hex[:8]}"
 
 
-def _committed_runs(spark, state_dir: str) -> list[str]:
-    """Folders of the committed runs below ``state_dir``, oldest first."""
+def _committed_runs(spark, state_dir: str, batch: int | None = None) -> list[str]:
+    """Folders of the committed runs below ``state_dir``, oldest first, or of
+    one ``batch`` only."""
     from pyspark.errors import AnalysisException
     try:
         manifests = spark.read.schema("table_name string, path string") \
-                         .json(f"{state_dir}/run-*/posting/_manifest")
+                         .json(f"{state_dir}/run-{'' if batch is None else f'{batch:012d}-'}*/posting/_manifest")
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -288,12 +324,6 @@ def _committed_runs(spark, state_dir: str) -> list[str]:
     return sorted(r.path.removesuffix("/posting/ledger_txns") for r in paths)
 
 
-def _latest_posting(spark, state_dir: str, table: str, otherwise: DataFrame | None) -> DataFrame | None:
-    """A table as the last committed run left it."""
-    runs = _committed_runs(spark, state_dir)
-    return spark.read.parquet(f"{runs[-1]}/posting/{table}") if runs else otherwise
-
-
 def read_decided(spark, state_dir: str) -> DataFrame | None:
     """Outcomes of every committed run below ``state_dir``, or None."""
     runs = _committed_runs(spark, state_dir)
@@ -327,8 +357,8 @@ def audit_transfer_outcomes(transfer_requests: DataFrame, payroll_batches: DataF
     from relata.plans.payroll import decide_payroll
     from relata.session import new_output_dir
     spark = transfer_requests.sparkSession
-    outcomes, _ = decide_and_store(transfer_requests, bank_accounts, bank_customers, fx_rates,
-                                   ledger_txns, new_output_dir(spark, "transfer_audit"))
+    outcomes = decide_and_store(transfer_requests, first_state(bank_accounts, ledger_txns), bank_customers, fx_rates,
+                                ledger_txns, new_output_dir(spark, "transfer_audit"))
     items = write_table(decide_payroll(payroll_batches, bank_customers, bank_accounts)
                         .withColumn("decided_at", F.lit(as_of).cast("timestamp_ntz")),
                         new_output_dir(spark, "payroll_outcomes"))

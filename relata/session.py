@@ -22,6 +22,9 @@ SESSION_SETTINGS = {
     "spark.sql.parquet.filterPushdown": "true",
     # A JSON object with a repeated key keeps its last value.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Streams keep their keyed state on disk, not in the executors' memory.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

@@ -121,18 +121,22 @@ def stream_audit_action_counts(spark: SparkSession, tables_dir: str) -> DataFram
 
 def run_transfer_stream(spark: SparkSession, source_dir: str, tables_dir: str, checkpoint: str,
                         state_dir: str, files_per_trigger: int | None = None) -> DataFrame:
-    """Decide transfer requests per micro-batch against the stored outcomes
-    of earlier batches. A batch re-executed after a failure finds its
-    requests already decided (committed) and skips them."""
+    """Decide transfer requests per micro-batch, from the balances and daily
+    totals that the batch before left.
+
+    Spark's keyed state store remembers the requests seen, so a retry that
+    comes in a later batch is dropped without reading earlier outcomes: a
+    batch costs the same however many came before it. A batch that is run
+    again after a failure finds itself committed and posts nothing twice."""
     from relata.plans.transfers import read_decided, run_transfers
     from relata.sources.tables import read_table
     t = {n: read_table(spark, tables_dir, n)
          for n in ["bank_accounts", "bank_customers", "fx_rates", "ledger_txns"]}
-    requests = read_stream(spark, source_dir, "transfer_requests", files_per_trigger)
+    requests = read_stream(spark, source_dir, "transfer_requests", files_per_trigger).dropDuplicates(["request_id"])
 
     def decide(batch: DataFrame, batch_id: int) -> None:
         run_transfers(batch, t["bank_accounts"], t["bank_customers"], t["fx_rates"],
-                      t["ledger_txns"], state_dir=state_dir)
+                      t["ledger_txns"], state_dir=state_dir, batch=batch_id)
 
     _run(requests.writeStream.foreachBatch(decide), checkpoint)
     decided = read_decided(spark, state_dir)

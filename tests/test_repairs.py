@@ -62,7 +62,7 @@ def test_postings_of_two_runs_add_up(spark, sf0001, tmp_path):
     for r in transfers.read_decided(spark, state).filter("outcome = 'completed'").collect():
         moved[r.from_account_id] -= r.amount_kzt
         moved[r.to_account_id] += r.amount_kzt
-    left = {r.account_id: r.balance for r in transfers._latest_posting(spark, state, "bank_accounts", None).collect()}
+    left = {r.account_id: r.balance for r in spark.read.parquet(f"{transfers._committed_runs(spark, state)[-1]}/posting/bank_accounts").collect()}
     home = t.bank_accounts.filter("currency = 'KZT' and balance is not null").collect()
     assert {r.account_id: left[r.account_id] - r.balance for r in home} == {r.account_id: moved[r.account_id] for r in home}
     assert any(moved[r.account_id] for r in home)

@@ -7,6 +7,7 @@ import os
 
 import pyarrow.parquet as pq
 
+from relata.sources.tables import read_table
 from relata.streaming import ledger_streams as ls
 from tests.oracle_support import assert_same
 
@@ -85,3 +86,24 @@ def test_transfer_stream_restart_decides_each_request_once(spark, sf0001, tmp_pa
                  .select("request_id").distinct().count()
     assert 0 < first < total
     assert len(ids) == len(set(ids)) == total
+
+
+def test_transfer_batches_read_only_the_state_of_the_one_before(spark, sf0001, tmp_path, monkeypatch):
+    from relata.plans import transfers
+    parts, live, state = str(tmp_path / "parts"), str(tmp_path / "live"), str(tmp_path / "state")
+    _split(os.path.join(sf0001, "transfer_requests.parquet"), parts, "transfer_requests", 3)
+    # The last file is the first one again: every request in it is a retry.
+    os.link(f"{parts}/transfer_requests-00.parquet", f"{parts}/transfer_requests-99.parquet")
+    _stage(parts, live, 4)
+    asked, real = [], transfers._committed_runs
+    monkeypatch.setattr(transfers, "_committed_runs", lambda s, d, batch=None: asked.append(batch) or real(s, d, batch))
+    out = ls.run_transfer_stream(spark, live, sf0001, str(tmp_path / "ck"), state, files_per_trigger=1)
+    assert asked == [0, 1, 0, 2, 1, 3, 2, None]  # the batch itself, the one before; None: all, for the result
+    ids = [r.request_id for r in out.select("request_id").collect()]
+    assert len(ids) == len(set(ids)) > 0
+    log = [r.log_id for r in spark.read.parquet(f"{state}/run-*/posting/audit_entries").select("log_id").collect()]
+    assert sorted(log) == list(range(1, len(ids) + 1))
+    # A batch that is run again posts nothing.
+    t = [read_table(spark, sf0001, n) for n in ("transfer_requests", "bank_accounts", "bank_customers", "fx_rates", "ledger_txns")]
+    before = len(os.listdir(state))
+    assert transfers.run_transfers(*t, state_dir=state, batch=1).count() < len(ids) and len(os.listdir(state)) == before

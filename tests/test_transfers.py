@@ -174,7 +174,7 @@ def test_runs_in_a_row_match_serial_model(spark, tmp_path):
                 for r in found.collect()}
         assert rows == _serial_model(customers, accounts, rates, ledger, [tuple(r) for r in part.collect()])
         # The next run starts from the balances and ledger rows of this one.
-        accounts = [tuple(r) for r in transfers._latest_posting(spark, state, "bank_accounts", None).collect()]
+        accounts = [tuple(r) for r in spark.read.parquet(f"{transfers._committed_runs(spark, state)[-1]}/posting/bank_accounts").collect()]
         posted = found.filter("outcome = 'completed'").collect()
         ledger = ledger + [(None, r.from_account_id, None, None, None, None, r.kzt_exact, None, None, r.requested_at) for r in posted]
     assert posted

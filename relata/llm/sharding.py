@@ -4,8 +4,10 @@ Every document belongs to one of ``SLOTS`` virtual slots by the hash of its
 text, so copies stay together. A stored, versioned map says which shard
 holds each slot. Rebalancing sums the bytes in each slot and edits the map:
 it moves as few slots as even shards need, and the documents of other slots
-stay where they are. A slot has ``PARTS`` parts (by ``doc_id``), which may go
-to different shards, so that a text with a great many copies can be split.
+stay where they are. A large slot may be moved in parts, to which its texts
+belong by a second hash, so equal texts still share a shard. Only a text whose
+copies are more than an even shard holds is dealt out by ``doc_id``, over
+parts of its own; there are fewer such texts than shards.
 
 Defined results: a NULL text has no bytes and belongs to one slot with all
 other NULL texts; a document's size is its UTF-8 bytes plus one; repeated
@@ -25,16 +27,26 @@ from relata.session import new_output_dir
 from relata.sources.tables import read_table
 
 SLOTS = 4096
-PARTS = 16
+# The first parts of a slot are for texts, the others for rows of very large groups.
+TEXT_PARTS, ROW_PARTS = 16, 16
+PARTS = TEXT_PARTS + ROW_PARTS
 MAP_SCHEMA = "virtual_slot int, part int, shard int"
 
 
-def with_slots(docs: DataFrame) -> DataFrame:
+def with_slots(docs: DataFrame, shards: int) -> DataFrame:
     """Add each document's ``size``, ``virtual_slot`` and ``part``."""
-    return docs.withColumns({
-        "size": F.coalesce(F.octet_length("text").cast("bigint"), F.lit(0)) + 1,
-        "virtual_slot": F.pmod(F.xxhash64("text"), F.lit(SLOTS)).cast("int"),
-        "part": F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)).cast("int")})
+    sized = docs.withColumns({"size": F.coalesce(F.octet_length("text").cast("bigint"), F.lit(0)) + 1,
+                              "_text": F.xxhash64("text")})
+    groups = sized.groupBy("_text").agg(F.sum("size").alias("_group"))
+    total = groups.agg(F.sum("_group").alias("_all"))
+    # Fewer rows than shards, as each of them has more than an even share.
+    large = groups.join(F.broadcast(total), F.col("_group") * shards > F.col("_all")) \
+                  .select("_text", F.lit(ROW_PARTS).alias("_parts"))
+    by_text = F.pmod(F.shiftright("_text", 32), F.lit(TEXT_PARTS))
+    by_row = TEXT_PARTS + F.pmod(F.xxhash64("doc_id"), F.col("_parts"))
+    return sized.join(F.broadcast(large), "_text", "left").withColumns({
+        "virtual_slot": F.pmod("_text", F.lit(SLOTS)).cast("int"),
+        "part": F.when(F.col("_parts").isNull(), by_text).otherwise(by_row).cast("int")}).drop("_text", "_parts")
 
 
 def first_map(shards: int) -> dict[tuple[int, int], int]:
@@ -131,7 +143,7 @@ def shard_documents(spark: SparkSession, tables_dir: str, shards: int = 8) -> Da
     is stored, the bytes of its slots are summed and the edited map is stored
     as the next version."""
     docs = read_table(spark, tables_dir, "documents", ["doc_id", "text"])
-    slotted = with_slots(docs).withColumn("text_crc32", F.crc32(F.encode("text", "utf-8"))).drop("text")
+    slotted = with_slots(docs, shards).withColumn("text_crc32", F.crc32(F.encode("text", "utf-8"))).drop("text")
     sizes = {(r["virtual_slot"], r["part"]): r["bytes"] for r in slot_sizes(slotted).collect()}
     path, even = new_output_dir(spark, "slot-map"), first_map(shards)
     store_map(spark, even, path, 1)

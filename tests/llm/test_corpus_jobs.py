@@ -4,6 +4,7 @@ and repeated rows, and the pipeline from end to end."""
 import math
 import random
 import re
+import zlib
 from collections import Counter
 
 import pyarrow as pa
@@ -133,7 +134,7 @@ def test_packing_places_every_id_once(docs, rows, empty):
 
 
 def test_shards_are_even_and_keep_slots(docs):
-    slotted = sharding.with_slots(docs)
+    slotted = sharding.with_slots(docs, 4)
     sizes = {(r["virtual_slot"], r["part"]): r["bytes"] for r in sharding.slot_sizes(slotted).collect()}
     four = sharding.rebalanced(sharding.first_map(4), sizes, 4)
     five = sharding.rebalanced(four, sizes, 5)
@@ -145,6 +146,29 @@ def test_shards_are_even_and_keep_slots(docs):
     assert sum(four[k] != five[k] for k in sizes) < 0.5 * len(sizes)
 
 
+def test_only_a_text_too_large_for_a_shard_is_split(spark, tmp_path):
+    texts = [_text(30) for _ in range(900)]
+    # One text has a third of all bytes, another most of a shard; a slot may hold several texts.
+    texts += [texts[0]] * 600 + [texts[1]] * 160 + texts[2:40] + [None, None, "", ""]
+    rows = [(None if i % 90 == 7 else i, t, "kept") for i, t in enumerate(texts)] + [(5, texts[5], "kept")]
+    (tmp_path / "documents.parquet").mkdir()
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    docs.write.mode("overwrite").parquet(str(tmp_path / "documents.parquet"))
+    found = sharding.shard_documents(spark, str(tmp_path)).collect()
+    sizes = Counter((i, len((t or "").encode()) + 1, zlib.crc32(t.encode()) if t is not None else None) for i, t, _ in rows)
+    assert Counter((r["doc_id"], r["size"], r["text_crc32"]) for r in found) == sizes
+    shards, load, slots = {}, Counter(), {}
+    for r in found:
+        shards.setdefault(r["text_crc32"], set()).add(r["shard"])
+        load[r["shard"]] += r["size"]
+        slots.setdefault(r["shard"], []).append(r["slot"])
+    assert {t for t, s in shards.items() if len(s) > 1} == {zlib.crc32(texts[0].encode())}
+    assert set(load) == set(range(8)) and max(load.values()) < 1.05 * min(load.values())
+    assert all(sorted(s) == list(range(len(s))) for s in slots.values())
+    spark.createDataFrame([], docs.schema).write.mode("overwrite").parquet(str(tmp_path / "documents.parquet"))
+    assert sharding.shard_documents(spark, str(tmp_path)).count() == 0
+
+
 def test_mix_meets_targets_and_repeats_itself(docs, rows, empty):
     sized = docs.select("row", "doc_id", "source", source_mix.word_count().alias("size"))
     found = source_mix.mix(sized).collect()

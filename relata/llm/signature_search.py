@@ -51,6 +51,8 @@ BITS, HASHES = 16, 8
 BLOCK_ENTRIES, BLOCK_DOCS = 1 << 18, 1024
 # Queries evaluated at once, and most bounds of terms held at once.
 QUERIES, BOUNDS = 256, 1 << 22
+# Groups of tasks whose best documents are compared first.
+GROUPS = 16
 
 INDEX_SCHEMA = ("width bigint, doc_ids array<bigint>, lengths array<bigint>, slices binary, "
                 "query_counts array<bigint>")
@@ -205,9 +207,12 @@ def _highest(index: DataFrame, queries: Queries, k: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array([q] * len(ids), pa.int32()), pa.array(ids, pa.int64()),
                                                   pa.array(bounds.astype(np.int64))], schema=_BOUNDS)
 
-    found = index.mapInArrow(best, _BOUND_SCHEMA)
-    order = Window.partitionBy("query").orderBy(F.desc("bound"), F.col("doc_id").asc_nulls_last())
-    return found.withColumn("place", F.row_number().over(order)).where(F.col("place") <= k).select("query", "doc_id")
+    # Every task has up to k rows for a query, so groups of tasks are reduced first.
+    found = index.mapInArrow(best, _BOUND_SCHEMA).withColumn("group", F.spark_partition_id() % GROUPS)
+    for keys in (["query", "group"], ["query"]):
+        order = Window.partitionBy(*keys).orderBy(F.desc("bound"), F.col("doc_id").asc_nulls_last())
+        found = found.withColumn("place", F.row_number().over(order)).where(F.col("place") <= k)
+    return found.select("query", "doc_id")
 
 
 def _not_excluded(index: DataFrame, queries: Queries, limits: dict[int, tuple[int, int | None]]) -> DataFrame:

@@ -30,23 +30,27 @@ SLOTS = 4096
 # The first parts of a slot are for texts, the others for rows of very large groups.
 TEXT_PARTS, ROW_PARTS = 16, 16
 PARTS = TEXT_PARTS + ROW_PARTS
+# A text with more than this part of a shard's bytes is numbered in several tasks.
+DEALT = 100
 MAP_SCHEMA = "virtual_slot int, part int, shard int"
 
 
 def with_slots(docs: DataFrame, shards: int) -> DataFrame:
-    """Add each document's ``size``, ``virtual_slot`` and ``part``."""
+    """Add each document's ``size``, ``virtual_slot`` and ``part``, and the
+    ``deal`` in which :func:`assign` numbers it."""
     sized = docs.withColumns({"size": F.coalesce(F.octet_length("text").cast("bigint"), F.lit(0)) + 1,
                               "_text": F.xxhash64("text")})
     groups = sized.groupBy("_text").agg(F.sum("size").alias("_group"))
     total = groups.agg(F.sum("_group").alias("_all"))
-    # Fewer rows than shards, as each of them has more than an even share.
-    large = groups.join(F.broadcast(total), F.col("_group") * shards > F.col("_all")) \
-                  .select("_text", F.lit(ROW_PARTS).alias("_parts"))
-    by_text = F.pmod(F.shiftright("_text", 32), F.lit(TEXT_PARTS))
-    by_row = TEXT_PARTS + F.pmod(F.xxhash64("doc_id"), F.col("_parts"))
+    # At most DEALT texts for each shard, as each has so large a share of all bytes.
+    large = groups.join(F.broadcast(total), F.col("_group") * shards * DEALT > F.col("_all")) \
+                  .select("_text", (F.col("_group") * shards > F.col("_all")).alias("_split"))
+    by_row = F.pmod(F.xxhash64("doc_id"), F.lit(ROW_PARTS)).cast("int")
+    by_text = F.pmod(F.shiftright("_text", 32), F.lit(TEXT_PARTS)).cast("int")
     return sized.join(F.broadcast(large), "_text", "left").withColumns({
         "virtual_slot": F.pmod("_text", F.lit(SLOTS)).cast("int"),
-        "part": F.when(F.col("_parts").isNull(), by_text).otherwise(by_row).cast("int")}).drop("_text", "_parts")
+        "part": F.when(F.col("_split"), TEXT_PARTS + by_row).otherwise(by_text),
+        "deal": F.when(F.col("_split").isNotNull(), by_row).otherwise(0)}).drop("_text", "_split")
 
 
 def first_map(shards: int) -> dict[tuple[int, int], int]:
@@ -120,22 +124,21 @@ def read_map(spark: SparkSession, path: str, version: int) -> DataFrame:
 
 
 def slot_sizes(slotted: DataFrame) -> DataFrame:
-    """Bytes and rows in each part of each slot: at most ``SLOTS * PARTS`` rows."""
-    return slotted.groupBy("virtual_slot", "part").agg(F.sum("size").alias("bytes"),
-                                                       F.count(F.lit(1)).alias("rows"))
+    """Bytes in each part of each slot: at most ``SLOTS * PARTS`` rows."""
+    return slotted.groupBy("virtual_slot", "part").agg(F.sum("size").alias("bytes"))
 
 
 def assign(slotted: DataFrame, slot_map: DataFrame) -> DataFrame:
     """Add ``shard`` and ``slot``, the row's gapless place in its shard."""
-    before = Window.partitionBy("shard").orderBy("virtual_slot", "part") \
-                   .rowsBetween(Window.unboundedPreceding, -1)
-    # The map and the sizes have at most SLOTS * PARTS rows.
-    starts = slot_sizes(slotted).join(F.broadcast(slot_map), ["virtual_slot", "part"]).select(
-        "virtual_slot", "part", "shard", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("_before"))
-    within = Window.partitionBy("virtual_slot", "part").orderBy("doc_id")
+    keys = ["virtual_slot", "part", "deal"]
+    before = Window.partitionBy("shard").orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
+    # The map has at most SLOTS * PARTS rows, and only large texts have several deals.
+    starts = slotted.groupBy(*keys).count().join(F.broadcast(slot_map), ["virtual_slot", "part"]).select(
+        *keys, "shard", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before"))
+    within = Window.partitionBy(*keys).orderBy("doc_id")
     return slotted.drop("shard", "slot").withColumn("_row", F.row_number().over(within)) \
-                  .join(F.broadcast(starts), ["virtual_slot", "part"]) \
-                  .withColumn("slot", F.col("_before") + F.col("_row") - 1).drop("_before", "_row")
+                  .join(F.broadcast(starts), keys) \
+                  .withColumn("slot", F.col("_before") + F.col("_row") - 1).drop("_before", "_row", "deal")
 
 
 def shard_documents(spark: SparkSession, tables_dir: str, shards: int = 8) -> DataFrame:

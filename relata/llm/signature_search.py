@@ -188,6 +188,16 @@ _BOUND_SCHEMA = "query int, doc_id bigint, bound bigint"
 _BOUNDS = pa.schema([("query", pa.int32()), ("doc_id", pa.int64()), ("bound", pa.int64())])
 
 
+def _ranked(found: DataFrame, by: str, k: int) -> DataFrame:
+    """The ``k`` rows of each query with the highest ``by``, and their ``rank``.
+    Each task may have k rows for a query, so groups of tasks are reduced first."""
+    found = found.withColumn("group", F.spark_partition_id() % GROUPS)
+    for keys in (["query", "group"], ["query"]):
+        order = Window.partitionBy(*keys).orderBy(F.desc(by), F.col("doc_id").asc_nulls_last())
+        found = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return found.drop("group")
+
+
 def _highest(index: DataFrame, queries: Queries, k: int) -> DataFrame:
     """The ``k`` documents with the highest bounds for each query."""
     def best(batches):
@@ -207,12 +217,7 @@ def _highest(index: DataFrame, queries: Queries, k: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array([q] * len(ids), pa.int32()), pa.array(ids, pa.int64()),
                                                   pa.array(bounds.astype(np.int64))], schema=_BOUNDS)
 
-    # Every task has up to k rows for a query, so groups of tasks are reduced first.
-    found = index.mapInArrow(best, _BOUND_SCHEMA).withColumn("group", F.spark_partition_id() % GROUPS)
-    for keys in (["query", "group"], ["query"]):
-        order = Window.partitionBy(*keys).orderBy(F.desc("bound"), F.col("doc_id").asc_nulls_last())
-        found = found.withColumn("place", F.row_number().over(order)).where(F.col("place") <= k)
-    return found.select("query", "doc_id")
+    return _ranked(index.mapInArrow(best, _BOUND_SCHEMA), "bound", k).select("query", "doc_id")
 
 
 def _not_excluded(index: DataFrame, queries: Queries, limits: dict[int, tuple[int, int | None]]) -> DataFrame:
@@ -277,11 +282,10 @@ def search(docs: DataFrame, texts: list[str | None], k: int = 50) -> DataFrame:
     weights = np.array([math.floor(1000 * math.log((2 * count + 2) / (2 * n + 1))) for n in holding.tolist()], float)
     queries = Queries(terms, weights, [np.searchsorted(terms, t) for t in own], count, length or 1)
 
-    order = Window.partitionBy("query").orderBy(F.desc("score"), F.col("doc_id").asc_nulls_last())
-    first = _scored(docs, _highest(signed, queries, k), queries).withColumn("rank", F.row_number().over(order))
+    first = _ranked(_scored(docs, _highest(signed, queries, k), queries), "score", k)
     limits = {r["query"]: (r["score"], r["doc_id"]) for r in first.where(F.col("rank") == k).collect()}  # one for each query
-    return _scored(docs, _not_excluded(signed, queries, limits), queries) \
-        .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query", "rank", "doc_id", "score")
+    return _ranked(_scored(docs, _not_excluded(signed, queries, limits), queries), "score", k) \
+        .select("query", "rank", "doc_id", "score")
 
 
 def benchmark_search(spark: SparkSession, tables_dir: str, k: int = 50) -> DataFrame:

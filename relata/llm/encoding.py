@@ -62,8 +62,9 @@ def _byte_letters() -> dict[int, str]:
 
 
 class TextEncoder:
-    """Encodes texts to little-endian unsigned 32-bit ids, without special
-    tokens; strings that look like special tokens are ordinary text."""
+    """Encodes texts to little-endian unsigned 32-bit ids, exactly as the
+    tokenizer does without adding special tokens: where a text spells one out,
+    it becomes that token's id."""
 
     def __init__(self, path: str, remembered: int = REMEMBERED_WORDS):
         self._tokenizer = Tokenizer.from_file(path)
@@ -72,6 +73,7 @@ class TextEncoder:
             steps = json.load(f)["pre_tokenizer"]
         split = [s["pattern"]["Regex"] for s in steps.get("pretokenizers", []) if s["type"] == "Split"]
         self._words = regex.compile(split[0] if split else BYTE_LEVEL_PATTERN)
+        self._added = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._letters = _byte_letters()
         self._remembered = remembered
         self._recent: dict[str, bytes] = {}
@@ -90,7 +92,10 @@ class TextEncoder:
         return out
 
     def _encode(self, texts: pa.Array) -> list[bytes]:
-        uneven = pc.match_substring_regex(texts, _UNEVEN)
+        uneven, spelled_out = pc.match_substring_regex(texts, _UNEVEN), pa.array(np.zeros(len(texts), bool))
+        for token in self._added:
+            spelled_out = pc.or_(spelled_out, pc.match_substring(texts, token))
+        uneven = pc.or_(uneven, spelled_out)
         # The first piece of a text has no space before it; a leading space
         # makes all other pieces alike and marks the first one.
         cut = pc.split_pattern(pc.if_else(uneven, "", texts), " ")
@@ -111,9 +116,14 @@ class TextEncoder:
         bounds = np.append(0, ends)[np.append(first, len(place))].tolist()
         out = [row[a:b].tobytes() for a, b in zip(bounds, bounds[1:])]
         for i in np.flatnonzero(uneven.to_numpy(zero_copy_only=False)).tolist():
-            out[i] = self._piece(texts[i].as_py())
+            text = texts[i].as_py()
+            out[i] = self._whole(text) if spelled_out[i].as_py() else self._piece(text)
         return out
 
+    def _whole(self, text: str) -> bytes:
+        """A text with special tokens in it, by the tokenizer itself."""
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
     def _piece(self, piece: str) -> bytes:
         if self._normalizer:
             piece = piece.lower() if piece.isascii() else self._normalizer.normalize_str(piece)

@@ -17,14 +17,13 @@ from relata.llm.quality_rules import surely_within, text_stats
 from relata.llm.source_mix import split_quotas, targets
 from relata.llm.word_hashes import word_hashes
 
-ODD_TEXTS = [None, "", " ", "  a  b ", "a\n\n b", "don't  stop\t\n", "<|endoftext|> a", "x\r\ny \x1c z",
+ODD_TEXTS = [None, "", " ", "  a  b ", "a\n\n b", "don't  stop\t\n", "<|endoftext|> a", "b<|endoftext|><|startoftext|> \n<|ENDOFTEXT|>", "x\r\ny \x1c z",
              "ΑΣ Σ. Σ", "a\xa0 b", "x　 y z", "İ 12³ ½ 😀 ok", "é é", "word " * 3000, "Same same. Same,"]
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoder_equals_the_tokenizer(name):
     plain = Tokenizer.from_file(tokenizer_path(name))
-    plain.encode_special_tokens = True
     encoder = TextEncoder(tokenizer_path(name), remembered=5)
     for ids, text in zip(encoder.encode(pa.array(ODD_TEXTS)), ODD_TEXTS):
         assert np.frombuffer(ids, "<u4").tolist() == plain.encode(text or "", add_special_tokens=False).ids

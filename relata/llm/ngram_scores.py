@@ -8,10 +8,9 @@ the training documents form two halves, and each half is predicted with the
 counts of the other.
 
 Counting works on blocks of documents. A block asks for the counts of its
-distinct words and word pairs, the requests of all blocks meet by hash range,
-and the totals go back to the blocks that asked. So one shuffle both counts
-and answers, no vocabulary is held in one place, and a frequent word costs
-one entry for each block.
+distinct words and word pairs, and the totals come back to it through an
+exchange whose rows grow in proportion to the number of blocks
+(:mod:`relata.llm.key_counts`). No vocabulary is held in one place.
 
 Defined results: a NULL or empty text is its end alone; documents with a
 NULL id are training documents; repeated rows count and are scored as often
@@ -26,34 +25,22 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from relata.llm.key_counts import FAN, joined_totals, key_totals, packed, unpacked
 from relata.llm.shuffle_space import shuffles_freed_early
 from relata.llm.word_hashes import chunks, mixed, word_hashes
 from relata.operators.storage import materialize
 from relata.sources.tables import read_table
 
-# Distinct words and pairs counted by one task, about.
-KEYS_PER_TASK = 1_500_000
-
-_START, _END = mixed(np.array([11, 12], np.uint64))
+# Hashes of pairs have their lowest bit set, those of words don't.
+_PAIR = np.uint64(1)
+_START, _END = mixed(np.array([11, 12], np.uint64)) & ~_PAIR
 _ODD = np.uint64(0xD6E8FEB86659FD93)
 
 _BLOCK = "block string, doc_ids array<bigint>, folds array<int>, bounds binary, words binary, tokens binary"
-_REQUEST = "range bigint, block string, kind int, keys binary, counts binary"
-_ANSWER = "block string, kind int, range bigint, counts binary, known bigint"
 _SCORE = ("doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
           "base_score double, score double")
 
 
-def _packed(values: np.ndarray) -> bytes:
-    """Numbers with their equal-ranking bytes side by side, which compresses well."""
-    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
-
-
-def _unpacked(data: bytes, kind) -> np.ndarray:
-    size = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
-
-
 def token_blocks(docs: DataFrame) -> DataFrame:
     """Documents (``doc_id``, ``fold``, ``text``) as blocks: the distinct word
     hashes of a block and each document's tokens as places in them. Folds 0
@@ -63,6 +50,7 @@ def token_blocks(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for at, texts in chunks(batch["text"]):
                 words, bounds = word_hashes(texts)
+                words &= ~_PAIR
                 ends = bounds[1:] + np.arange(len(texts))
                 tokens = np.full(len(words) + len(texts), _END)
                 tokens[np.delete(np.arange(len(tokens)), ends)] = words
@@ -74,7 +62,7 @@ def token_blocks(docs: DataFrame) -> DataFrame:
                     "folds": [batch["fold"].slice(at, len(texts)).to_pylist()],
                     "bounds": [np.append(0, ends + 1).astype(np.int64).tobytes()],
                     "words": [distinct.tobytes()],
-                    "tokens": [_packed(place.astype(np.uint32))]},
+                    "tokens": [packed(place.astype(np.uint32))]},
                     schema=pa.schema([("block", pa.string()), ("doc_ids", pa.list_(pa.int64())),
                                       ("folds", pa.list_(pa.int32())), ("bounds", pa.binary()),
                                       ("words", pa.binary()), ("tokens", pa.binary())]))
@@ -88,7 +76,7 @@ class _Block:
     def __init__(self, row: dict):
         self.doc_ids, self.folds = row["doc_ids"], np.array(row["folds"], np.int64)
         self.bounds = np.frombuffer(row["bounds"], np.int64)
-        self.words, self.tokens = np.frombuffer(row["words"], np.uint64), _unpacked(row["tokens"], np.uint32)
+        self.words, self.tokens = np.frombuffer(row["words"], np.uint64), unpacked(row["tokens"], np.uint32)
         # The token before; a document's first token follows the start mark.
         before = np.append(len(self.words), self.tokens[:-1]).astype(np.int64)
         before[self.bounds[:-1]] = len(self.words)
@@ -96,69 +84,35 @@ class _Block:
         pairs, self.pair_of = np.unique(before * len(self.words) + self.tokens, return_inverse=True)
         known = np.append(self.words, _START)
         with np.errstate(over="ignore"):
-            self.pairs = mixed(known[pairs // len(self.words)] * _ODD + self.words[pairs % len(self.words)])
+            self.pairs = mixed(known[pairs // len(self.words)] * _ODD + self.words[pairs % len(self.words)]) | _PAIR
         self.fold = np.repeat(self.folds, np.diff(self.bounds))
 
-    def keys(self):
-        """Kind, hashes and places of the tokens in them."""
-        return (0, self.words, self.tokens), (1, self.pairs, self.pair_of)
+    def keys(self) -> tuple[np.ndarray, np.ndarray]:
+        """The hashes of all words, then of all pairs, and their ascending order."""
+        keys = np.append(self.words, self.pairs)
+        return keys, np.argsort(keys)
 
 
-def _counts(blocks: DataFrame, ranges: int) -> DataFrame:
-    """The counts in both training halves of all words (kind 0) and pairs
-    (kind 1) that each block holds, by hash range in ascending order."""
-    width = (1 << 64) // ranges + 1
-
-    def requests(batches):
-        for batch in batches:
-            for row in batch.to_pylist():
-                block, out = _Block(row), []
-                for kind, keys, place in block.keys():
-                    order = np.argsort(keys)
-                    both = np.stack([np.bincount(place[block.fold == f], minlength=len(keys))[order]
-                                     for f in (0, 1)], axis=1).astype(np.uint32)
-                    keys = keys[order]
-                    cuts = np.searchsorted(keys, np.array([min(i * width, (1 << 64) - 1) for i in range(ranges)], np.uint64))
-                    for i, (a, b) in enumerate(zip(cuts.tolist(), [*cuts[1:].tolist(), len(keys)])):
-                        if b > a:
-                            steps = np.diff(keys[a:b], prepend=np.uint64(0))
-                            out.append((2 * i + kind, row["block"], kind, _packed(steps), _packed(both[a:b].ravel())))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.string(), pa.int32(), pa.binary(), pa.binary()))],
-                    names=["range", "block", "kind", "keys", "counts"])
-
-    def answers(table: pa.Table) -> pa.Table:
-        rows = table.to_pylist()
-        with np.errstate(over="ignore"):
-            keys = [np.cumsum(_unpacked(r.pop("keys"), np.uint64), dtype=np.uint64) for r in rows]
-        counts = np.concatenate([_unpacked(r.pop("counts"), np.uint32) for r in rows]).reshape(-1, 2)
-        ends = np.cumsum([len(k) for k in keys])
-        distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
-        totals = np.stack([np.bincount(place, counts[:, f], len(distinct)) for f in (0, 1)], axis=1).astype(np.uint32)
-        known, found = int((totals.sum(axis=1) > 0).sum()), []
-        for i, (row, end) in enumerate(zip(rows, ends.tolist())):
-            asked = place[end - len(keys[i]):end]
-            found.append({**row, "counts": _packed(totals[asked].ravel()), "known": 0 if i else known})
-        return pa.Table.from_pylist(found, schema=pa.schema([
-            ("block", pa.string()), ("kind", pa.int32()), ("range", pa.int64()), ("counts", pa.binary()), ("known", pa.int64())]))
-
-    return blocks.mapInArrow(requests, _REQUEST).groupBy("range").applyInArrow(answers, _ANSWER)
+def _held_keys(row: dict) -> tuple[np.ndarray, np.ndarray]:
+    """A stored block's words and pairs in ascending order of their hashes,
+    with their counts in both training halves."""
+    block = _Block(row)
+    keys, order = block.keys()
+    counts = [np.append(np.bincount(block.tokens[block.fold == f], minlength=len(block.words)),
+                        np.bincount(block.pair_of[block.fold == f], minlength=len(block.pairs))) for f in (0, 1)]
+    return keys[order], np.stack(counts, axis=1)[order]
 
 
 def _answered(block: _Block, answers: list[dict]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each token, the counts in both halves of the pair it ends, of the
     token before it and of itself."""
-    found = []
-    for kind, keys, place in block.keys():
-        held = [_unpacked(a["counts"], np.uint32).reshape(-1, 2)
-                for a in sorted(answers, key=lambda a: a["range"]) if a["kind"] == kind]
-        totals = np.empty((len(keys), 2), np.int64)
-        totals[np.argsort(keys)] = np.concatenate(held)
-        found.append((totals, place))
-    (words, tokens), (pairs, pair_of) = found
+    keys, order = block.keys()
+    totals = np.empty((len(keys), 2), np.int64)
+    totals[order] = joined_totals(answers)
+    words, pairs = totals[:len(block.words)], totals[len(block.words):]
     # The start mark comes before as many tokens as there are ends.
     contexts = np.vstack([words, words[np.searchsorted(block.words, _END)]])
-    return pairs[pair_of], contexts[block.before], words[tokens]
+    return pairs[block.pair_of], contexts[block.before], words[block.tokens]
 
 
 def _floor(count, total, vocabulary):
@@ -186,19 +140,17 @@ def learned_weights(rows: list[tuple[int, float, float, float]], rounds: int = 1
     return weights
 
 
-def score(docs: DataFrame) -> DataFrame:
+def score(docs: DataFrame, fan: int = FAN) -> DataFrame:
     """Score ``docs`` (``doc_id``, ``text``, ``fold``; see
-    :func:`token_blocks`) with a model of those whose fold is not -1."""
+    :func:`token_blocks`) with a model of those whose fold is not -1.
+    ``fan`` is the number of blocks that exchange counts in one step."""
     with shuffles_freed_early(docs.sparkSession):
-        return _scored(docs)
+        return _scored(docs, fan)
 
 
-def _scored(docs: DataFrame) -> DataFrame:
+def _scored(docs: DataFrame, fan: int) -> DataFrame:
     blocks = materialize(token_blocks(docs), "ngram-scores")
-    tokens = blocks.agg(F.sum(F.octet_length("tokens") / 4)).first()[0] or 0
-    ranges = max(8, int(tokens // KEYS_PER_TASK) + 1)
-    counts = materialize(_counts(blocks, ranges), "ngram-scores")
-    vocabulary = counts.where("kind = 0").agg(F.sum("known")).first()[0] or 0
+    counts, vocabulary = key_totals(blocks, _held_keys, "ngram-scores", fan)
 
     def halves(batches):
         for batch in batches:
@@ -226,7 +178,7 @@ def _scored(docs: DataFrame) -> DataFrame:
         kinds, times = np.unique(np.concatenate(found).astype(np.int64), axis=0, return_counts=True)
         return pa.table({"bucket": kinds[:, 0], "ratio": kinds[:, 1], "count": kinds[:, 2], "n": times})
 
-    together = blocks.groupBy("block").cogroup(counts.groupBy("block"))
+    together = blocks.groupBy("block").cogroup(counts.groupBy("child"))
     seen = together.applyInArrow(held_out, "bucket bigint, ratio bigint, count bigint, n bigint") \
                    .groupBy("bucket", "ratio", "count").agg(F.sum("n").alias("n")).collect()
     total = int(totals.sum())

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from relata.llm import (near_duplicates, ngram_scores, packing, quality_rules, sharding, source_mix,
+from relata.llm import (key_counts, near_duplicates, ngram_scores, packing, quality_rules, sharding, source_mix,
                         token_files, version_sketches)
 from relata.llm.encoding import encoder, tokenizer_path
 
@@ -94,6 +94,67 @@ def test_scores_equal_brute_force_and_beat_the_base(docs, rows, empty):
     assert ngram_scores.score(empty.select("doc_id", "text", F.lit(0).alias("fold"))).count() == 0
 
 
+def _expected_scores(rows, fold_of):
+    """The same model from plain dictionaries."""
+    texts = {i: [None, *_words(t), "\n"] for i, t, *_ in rows}
+    words, pairs, before = ([Counter(), Counter()] for _ in range(3))
+    for i, tokens in texts.items():
+        if fold_of(i) >= 0:
+            words[fold_of(i)].update(tokens[1:])
+            before[fold_of(i)].update(tokens[:-1])
+            pairs[fold_of(i)].update(zip(tokens, tokens[1:]))
+    vocabulary, sizes = len(words[0] + words[1]), [sum(w.values()) for w in words]
+    scale = 1 + 0.5 * (vocabulary + 1) / sum(sizes)
+
+    def floor(count, size):
+        return (count + 0.5) / (size + 0.5 * (vocabulary + 1))
+
+    seen = Counter()
+    for i, tokens in texts.items():
+        if fold_of(i) >= 0:
+            other = 1 - fold_of(i)
+            for a, b in zip(tokens, tokens[1:]):
+                p, c, w = pairs[other][a, b], before[other][a], words[other][b]
+                ratio = round(4 * math.log2(p / c / floor(w, sizes[other]))) if p else None
+                seen[c.bit_length(), ratio, min(w, 20)] += 1
+    weights = ngram_scores.learned_weights([(c, 0.0 if r is None else 2 ** (r / 4), w / (w + 0.5) * scale, n)
+                                            for (c, r, w), n in seen.items()])
+    words, pairs, before, size = words[0] + words[1], pairs[0] + pairs[1], before[0] + before[1], sum(sizes)
+    scores = {}
+    for i, tokens in texts.items():
+        scores[i] = 0.0
+        for a, b in zip(tokens, tokens[1:]):
+            bucket = before[a].bit_length()
+            mix = weights.get(bucket, weights[max(weights)] if bucket > max(weights) else (0, 0, 1))
+            scores[i] += math.log10(mix[0] * pairs[a, b] / max(1, before[a]) + mix[1] * words[b] / size
+                                    + mix[2] * floor(words[b], size))
+    return scores
+
+
+@pytest.mark.parametrize("fan", [2, 4, 512])
+def test_model_scores_equal_brute_force_however_many_steps_count(docs, rows, fan):
+    fold = F.when(F.col("doc_id") % 5 == 1, -1).otherwise((F.col("doc_id") % 2).cast("int"))
+    spread = docs.repartition(9).select("doc_id", "text", fold.alias("fold"))
+    expected = _expected_scores(rows, lambda i: -1 if i % 5 == 1 else i % 2)
+    found = {r["doc_id"]: r["score"] for r in ngram_scores.score(spread, fan).collect()}
+    assert found == pytest.approx(expected)
+
+
+def test_rows_that_count_words_grow_with_the_number_of_blocks():
+    def rows(blocks):
+        # Every node of a step sends one row for each range that the step cuts.
+        sent, nodes, cut = 0, blocks, 0
+        for clusters, bits in key_counts.steps(blocks):
+            sent += nodes << (bits - cut)
+            nodes, cut = clusters << bits, bits
+        return sent
+
+    for blocks in (100, 600, 10_000, 1_000_000, 50_000_000):
+        # Rounding up clusters and bits may double the nodes of a step.
+        assert rows(blocks) <= 2 * len(key_counts.steps(blocks)) * key_counts.FAN * blocks
+    assert [len(key_counts.steps(n)) for n in (0, 1, 512, 513, 50_000_000)] == [1, 1, 1, 2, 3]
+
+
 def test_sketches_recover_the_differences(docs, rows):
     texts = docs.select("row", version_sketches.passages(F.regexp_replace("text", " ", ". ")).alias("a"),
                         version_sketches.passages(F.regexp_replace(F.lower("text"), " (n|b)", ". $1")).alias("b"))

@@ -9,8 +9,11 @@ hypergeometric law, so every shard is a fair random draw although the quotas
 hold exactly. The blocks of a source are then handed out in random order
 without overlap, and rows are shuffled inside each shard.
 
-All work on rows is DataFrame operations. Only totals by source reach the
-driver. Hashes replace random numbers, so reruns agree.
+All work on rows and sources is DataFrame operations, so there may be as many
+sources as web sites. A card's colour is the hash of its source, one of
+``COLOURS``; sources of one colour are dealt as one pile, just as fairly, and
+only the number of cards of each colour reaches the driver. Hashes replace
+random numbers, so reruns agree.
 
 Defined results: sources are ordered by code point with NULL last and weigh
 1, 2, 3, 1, ...; a NULL text has size 0 and is never taken; repeated rows are
@@ -19,11 +22,14 @@ drawn apart; an empty table gives an empty table.
 
 from __future__ import annotations
 
-import random
+import math
+from itertools import accumulate
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from relata.operators.ids import assign_serial
 from relata.operators.storage import materialize
 from relata.sources.tables import read_table
 
@@ -32,6 +38,12 @@ BLOCKS = 1024
 MOST_REPEATS = 3
 SHARDS = 64
 
+# Piles of cards that the tree deals.
+COLOURS = 1024
+
+# Words in one partition of the mix, about; a larger shard takes several.
+PARTITION_WORDS = 20_000_000
+
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -40,47 +52,51 @@ def word_count(text="text"):
     return F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)).cast("bigint"), F.lit(0))
 
 
-def targets(sizes: dict[str | None, int]) -> dict[str | None, float]:
-    """Share all words among the sources by weight. A source gets at most
-    ``MOST_REPEATS`` times its own words; what is left over is shared again."""
-    order = sorted(sizes, key=lambda s: (s is None, s or ""))
-    weight = {s: i % 3 + 1 for i, s in enumerate(order)}
-    out, open_sources, rest = {}, order, float(sum(sizes.values()))
-    while open_sources:
-        unit = rest / sum(weight[s] for s in open_sources)
-        full = [s for s in open_sources if weight[s] * unit > MOST_REPEATS * sizes[s]]
-        for s in full or open_sources:
-            out[s] = float(MOST_REPEATS * sizes[s]) if full else weight[s] * unit
-        rest -= sum(out[s] for s in full)
-        open_sources = [s for s in open_sources if s not in full] if full else []
-    return out
-
-
-def _drawn(rng: random.Random, good: int, others: int, draws: int) -> int:
-    """A hypergeometric number: good cards among ``draws`` from the pile."""
-    found = 0
-    for _ in range(draws):
-        if rng.random() * (good + others) < good:
-            good, found = good - 1, found + 1
-        else:
-            others -= 1
-    return found
+def targets(totals: DataFrame) -> DataFrame:
+    """Share all words among the sources by weight, as ``target``.
+
+    ``totals`` has one row for each ``source`` with its ``source_size``. A
+    source gets at most ``MOST_REPEATS`` times its own words; what is left over
+    is shared again. The share of weight 1 rises until no further source is
+    above its limit.
+    """
+    placed = assign_serial(totals.withColumn("_unnamed", F.col("source").isNull()), ["_unnamed", "source"], "_place")
+    weighed = materialize(placed.withColumn("_weight", (F.col("_place") - 1) % 3 + 1), "mix")
+    limit, share, last = MOST_REPEATS * F.col("source_size"), 0.0, None
+    while share != last:
+        full = F.col("_weight") * F.lit(share) > limit
+        words, limits, weights = weighed.agg(F.sum("source_size"), F.sum(F.when(full, limit).otherwise(0)),
+                                             F.sum(F.when(full, 0).otherwise(F.col("_weight")))).first()
+        last, share = share, (words - limits) / weights if weights else share
+    return weighed.withColumn("target", F.least(F.col("_weight") * F.lit(share), limit.cast("double"))) \
+                  .drop("_unnamed", "_place", "_weight")
+
+
+def _drawn(rng: np.random.Generator, good: int, others: int, draws: int) -> int:
+    """A hypergeometric number: good cards among ``draws`` from the pile. From
+    a billion cards on, where the two laws agree, a rounded normal number."""
+    total = good + others
+    if total < 10**9:
+        return int(rng.hypergeometric(good, others, draws))
+    mean = draws * good / total
+    number = round(rng.normal(mean, math.sqrt(mean * (others / total) * ((total - draws) / total))))
+    return min(good, draws, max(0, draws - others, number))
 
 
 def split_quotas(quotas: dict, shards: int, seed: int = 0) -> list[dict]:
-    """Deal ``quotas`` (cards by source) to ``shards`` shards of equal size."""
-    rng = random.Random(seed)
+    """Deal ``quotas`` (cards by colour) to ``shards`` shards of equal size."""
+    rng = np.random.default_rng(seed)
 
     def deal(held: dict, count: int) -> list[dict]:
         if count == 1:
             return [held]
         total, left_shards = sum(held.values()), count // 2
         draws, others, left = total * left_shards // count, total, {}
-        for source, cards in held.items():
+        for colour, cards in held.items():
             others -= cards
-            left[source] = _drawn(rng, cards, others, draws)
-            draws -= left[source]
-        right = {s: n - left[s] for s, n in held.items()}
+            left[colour] = _drawn(rng, cards, others, draws)
+            draws -= left[colour]
+        right = {c: n - left[c] for c, n in held.items()}
         return deal(left, left_shards) + deal(right, count - left_shards)
 
     return deal(dict(quotas), shards)
@@ -98,14 +114,11 @@ def mix(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
                .withColumn("_block", F.pmod(F.xxhash64("doc_id", "size"), F.lit(BLOCKS)).cast("int"))
     # At most BLOCKS rows for each source.
     blocks = docs.groupBy("_key", "_block").agg(F.sum("size").alias("words"))
-    totals = {r["_key"][1:] or (None if not r["_key"] else ""): r["n"]
-              for r in blocks.groupBy("_key").agg(F.sum("words").alias("n")).collect()}
-    aims = targets(totals)
-    passes = {s: min(MOST_REPEATS, int(aims[s] // n)) if n else 0 for s, n in totals.items()}
-    plan = F.broadcast(spark.createDataFrame(
-        [("" if s is None else "=" + s, n, aims[s], passes[s], aims[s] - passes[s] * n)
-         for s, n in totals.items()],
-        "_key string, source_size bigint, target double, _passes int, _rest double"))
+    totals = blocks.groupBy("_key").agg(F.sum("words").alias("source_size")) \
+                   .withColumn("source", F.when(F.col("_key") != "", F.expr("substring(_key, 2)")))
+    passes = F.when(F.col("source_size") > 0, F.least(F.lit(MOST_REPEATS), F.floor(F.col("target") / F.col("source_size"))))
+    plan = targets(totals).drop("source").withColumn("_passes", F.coalesce(passes, F.lit(0)).cast("int")) \
+                          .withColumn("_rest", F.col("target") - F.col("_passes") * F.col("source_size"))
 
     # Blocks stand in random order, and documents in random order inside a
     # block. The last, partial pass takes a document if it ends in the rest.
@@ -137,17 +150,16 @@ def mix(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     cards = ordered.withColumn("_draws", F.col("_passes") + (F.col("_before") < F.col("_rest")).cast("int")) \
                    .where("_draws > 0") \
                    .select("_key", "_block", F.explode(F.sequence(F.lit(1), "_draws")).alias("_pass"))
-    quotas = {r["_key"]: r["count"] for r in cards.groupBy("_key").count().orderBy("_key").collect()}
-    runs, dealt = [], dict.fromkeys(quotas, 0)
-    for shard, held in enumerate(split_quotas(quotas, shards)):
-        for key, number in held.items():
-            runs.append((key, dealt[key], dealt[key] + number, shard))
-            dealt[key] += number
-    hand = spark.createDataFrame(runs, "_key string, _from int, _to int, _shard int")
-    turn = Window.partitionBy("_key").orderBy(F.xxhash64("_key", "_block", "_pass"), "_block", "_pass")
-    places = cards.withColumn("_turn", F.row_number().over(turn) - 1).join(hand, "_key") \
-                  .where("_turn >= _from and _turn < _to") \
-                  .groupBy("_key", "_block").agg(F.sort_array(F.collect_list(F.struct("_pass", "_shard"))).alias("_cards"))
+    cards = cards.withColumn("_colour", F.pmod(F.xxhash64("_key"), F.lit(COLOURS)).cast("int"))
+    quotas = {r["_colour"]: r["count"] for r in cards.groupBy("_colour").count().orderBy("_colour").collect()}
+    # For each colour, how many cards the shards up to each one hold: COLOURS short rows at most.
+    dealt = split_quotas(quotas, shards)
+    hand = F.broadcast(spark.createDataFrame([(c, list(accumulate(held[c] for held in dealt))) for c in quotas],
+                                             "_colour int, _ends array<bigint>"))
+    turn = Window.partitionBy("_colour").orderBy(F.xxhash64("_key", "_block", "_pass"), "_key", "_block", "_pass")
+    shard = F.size(F.filter("_ends", lambda end: end < F.col("_turn")))
+    places = cards.withColumn("_turn", F.row_number().over(turn)).join(hand, "_colour") \
+                  .groupBy("_key", "_block").agg(F.sort_array(F.collect_list(F.struct("_pass", shard.alias("_shard")))).alias("_cards"))
     # A document that only fills a gap has no card of its own.
     spare_shard = F.array(F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(shards)).cast("int"))
     held = F.concat(F.coalesce("_cards._shard", F.array().cast("array<int>")), spare_shard)
@@ -158,14 +170,19 @@ def mix(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
 
 def mixed_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     """The mix itself: rows of ``docs`` (``doc_id``, ``text``, ``source`` and
-    any others), each as often as it is taken, in one partition for each
-    shard and shuffled there."""
+    any others), each as often as it is taken, shuffled in the partitions of
+    its shard: one, or as many as the words of the mix need."""
     stored = materialize(docs.withColumn("_mix_row", F.monotonically_increasing_id()), "mix")
     sizes = stored.select(F.col("_mix_row").alias("row"), "doc_id", "source", word_count().alias("size"))
-    chosen = mix(materialize(sizes, "mix"), shards).where("copies > 0") \
+    sizes = materialize(sizes, "mix")
+    words = sizes.agg(F.sum("size")).first()[0] or 0
+    parts = max(1, -(-words // (shards * PARTITION_WORDS)))
+    chosen = mix(sizes, shards).where("copies > 0") \
         .select(F.col("row").alias("_mix_row"), F.posexplode("shards").alias("_mix_copy", "_mix_shard"))
-    return stored.join(chosen, "_mix_row").repartition(shards, "_mix_shard") \
-                 .sortWithinPartitions("_mix_shard", F.xxhash64("_mix_row", "_mix_copy")).select(*docs.columns)
+    order = F.xxhash64("_mix_row", "_mix_copy")
+    part = F.col("_mix_shard") * parts + F.pmod(order, F.lit(parts)).cast("int")
+    return stored.join(chosen, "_mix_row").repartitionById(shards * parts, part) \
+                 .sortWithinPartitions(order).select(*docs.columns)
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

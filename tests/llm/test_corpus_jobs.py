@@ -246,6 +246,27 @@ def test_mix_meets_targets_and_repeats_itself(docs, rows, empty):
     assert source_mix.mix(empty.selectExpr("row", "doc_id", "source", "0L size")).count() == 0
 
 
+def test_mixed_rows_lie_in_the_partitions_of_their_shard(docs, monkeypatch):
+    monkeypatch.setattr(source_mix, "PARTITION_WORDS", 1500)
+    sized = docs.select("row", "doc_id", "source", source_mix.word_count().alias("size"))
+    chosen = {r["row"]: r["copies"] for r in source_mix.mix(sized, 4).collect() if r["copies"]}
+    mixed = source_mix.mixed_documents(docs, 4)
+    parts = mixed.groupBy(F.spark_partition_id().alias("part")).count().collect()
+    assert mixed.rdd.getNumPartitions() == len(parts) > 4 and len(parts) % 4 == 0
+    assert mixed.columns == docs.columns and mixed.count() == sum(r["count"] for r in parts)
+    assert mixed.count() == pytest.approx(sum(chosen.values()), rel=0.1)
+
+
+def test_many_small_sources_share_piles(spark):
+    # More sources than colours; every shard still gets its even part of the cards.
+    docs = spark.range(6000).selectExpr("id row", "id doc_id", "concat('site', id % 3000) source", "10L size")
+    found = source_mix.mix(docs, 8).collect()
+    shards = Counter(s for r in found for s in r["shards"])
+    assert len(found) == 6000 and set(shards) == set(range(8))
+    assert sum(r["copies"] for r in found) == pytest.approx(6000, rel=0.25)
+    assert max(shards.values()) < 1.3 * min(shards.values())
+
+
 def test_quality_cutoffs_reject_junk_and_keep_good(spark):
     # Good texts have no symbols, poor ones have them on every word.
     def text(good):

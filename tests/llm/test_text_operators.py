@@ -8,13 +8,13 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from relata.llm import elias_fano
+from relata.llm import elias_fano, source_mix
 from relata.llm.cutting_stock import patterns
 from relata.llm.encoding import TextEncoder, tokenizer_path
 from relata.llm.license_scans import aligned, notices
 from relata.llm.page_text import Page, decoded, layouts, main_texts, trained
 from relata.llm.quality_rules import surely_within, text_stats
-from relata.llm.source_mix import split_quotas, targets
+from relata.llm.source_mix import split_quotas
 from relata.llm.word_hashes import word_hashes
 
 ODD_TEXTS = [None, "", " ", "  a  b ", "a\n\n b", "don't  stop\t\n", "<|endoftext|> a", "b<|endoftext|><|startoftext|> \n<|ENDOFTEXT|>", "x\r\ny \x1c z",
@@ -147,10 +147,17 @@ def test_text_stats_and_binomial_bound():
     assert not surely_within(10, 1000, 0.01, 0.05)
 
 
-def test_targets_and_quotas():
+def test_targets_and_quotas(spark):
+    def targets(sizes):
+        totals = spark.createDataFrame(list(sizes.items()), "source string, source_size bigint")
+        return {r["source"]: r["target"] for r in source_mix.targets(totals).collect()}
+
     # Weights 1, 2, 3; the third source has room for three times its size only.
     assert targets({"a": 60, "b": 50, None: 10}) == pytest.approx({"a": 30, "b": 60, None: 30})
     assert targets({}) == {} and targets({"a": 0}) == {"a": 0}
     dealt = split_quotas({"a": 500, "b": 1100}, 16)
     assert sum(d["a"] for d in dealt) == 500 and {sum(d.values()) for d in dealt} == {100}
     assert dealt == split_quotas({"a": 500, "b": 1100}, 16)
+    large = split_quotas({"a": 3 * 10**9, "b": 10**9, "c": 0}, 4)
+    assert sum(d["a"] for d in large) == 3 * 10**9 and {sum(d.values()) for d in large} == {10**9}
+    assert all(d["b"] == pytest.approx(10**9 / 4, rel=0.001) and d["c"] == 0 for d in large)

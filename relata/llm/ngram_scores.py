@@ -173,10 +173,11 @@ def _scored(docs: DataFrame, fan: int) -> DataFrame:
             floor = _floor(w, totals[other], vocabulary)
             with np.errstate(divide="ignore"):
                 ratio = np.log2(p / np.maximum(b, 1) / floor)
-            # Quarter octaves; -1000 stands for a pair never seen.
-            found.append(np.column_stack([_bucket(b), np.where(p > 0, np.round(4 * ratio), -1000), np.minimum(w, 20)]))
-        kinds, times = np.unique(np.concatenate(found).astype(np.int64), axis=0, return_counts=True)
-        return pa.table({"bucket": kinds[:, 0], "ratio": kinds[:, 1], "count": kinds[:, 2], "n": times})
+            # Quarter octaves; -1000 stands for a pair never seen. One number holds all three.
+            ratio = np.where(p > 0, np.round(4 * ratio), -1000).astype(np.int64)
+            found.append((_bucket(b).astype(np.int64) << 20) + (ratio + 1000 << 5) + np.minimum(w, 20))
+        kinds, times = np.unique(np.concatenate(found), return_counts=True)
+        return pa.table({"bucket": kinds >> 20, "ratio": (kinds >> 5) % (1 << 15) - 1000, "count": kinds % 32, "n": times})
 
     together = blocks.groupBy("block").cogroup(counts.groupBy("child"))
     seen = together.applyInArrow(held_out, "bucket bigint, ratio bigint, count bigint, n bigint") \

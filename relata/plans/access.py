@@ -5,15 +5,20 @@ Replays create, grant, revoke, role-membership and ownership statements by
 statement wins" is a grouped ``max`` over (seq, action) per key, membership
 closure is a frontier expansion, and chains of ownership moves are followed
 by doubling, apart from the objects that go through them.
+
+A statement on '*' covers all objects created before it, so what roles hold can
+be far larger than the log. Objects are numbered in order of creation, and
+privileges are worked out as spans of these numbers. Only the finished spans
+are written out object by object.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from relata.operators.hierarchy import transitive_closure
-from relata.operators.ids import value_before
+from relata.operators.ids import value_before, weight_before
 from relata.operators.storage import commit_table_set
 from relata.session import ensure_checkpoint_dir
 from relata.sources import reads
@@ -21,6 +26,10 @@ from relata.sources import reads
 # Table privileges, and what ALL expands to.
 PRIVILEGES = ["SELECT", "INSERT", "UPDATE", "DELETE"]
 CREATE_ACTIONS = ["create_table", "create_view"]
+# Objects whose names travel together when spans are written out.
+BLOCK = 4096
+# Rows that one task writes out, about.
+ROWS_PER_TASK = 5_000_000
 
 
 def created_objects(access_log: DataFrame) -> DataFrame:
@@ -48,6 +57,77 @@ def _privilege_rows(access_log: DataFrame) -> DataFrame:
     return rows.select("seq", "action", "role", "target", F.explode(privs).alias("privilege"))
 
 
+def granted_spans(access_log: DataFrame, rows: DataFrame, period: list[str]) -> tuple[DataFrame, DataFrame]:
+    """What roles hold where the last of the statements ``rows`` in a period
+    is a grant: ``role, privilege``, the ``period`` columns, and ``first`` and
+    ``last`` object of a span; with the objects (``object, position``).
+
+    A statement on a named object counts only once the object exists. A
+    statement on '*' applies to the objects existing at its seq; for one
+    (role, privilege), only its newest '*' statement can be the latest for
+    any object. Later statements on named objects cut its span or add to it.
+    """
+    key = ["role", "privilege", *period]
+    newest = rows.filter(F.col("target") == "*").groupBy(*key).agg(F.max(F.struct("seq", "action")).alias("_s")) \
+                 .select(*key, F.col("_s.seq").alias("star_seq"), F.col("_s.action").alias("star_action"),
+                         (2 * F.col("_s.seq")).alias("_at"), F.lit(0).cast("bigint").alias("_n"))
+    created = created_objects(access_log).select(
+        "object", "created_seq", (2 * F.col("created_seq") + 1).alias("_at"), F.lit(1).cast("bigint").alias("_n"))
+    # The objects before an object are its number; those before a '*' statement are its reach.
+    placed = weight_before(created.unionByName(newest, allowMissingColumns=True), [], "_at", "_n", "position").checkpoint()
+    objects = placed.filter(F.col("object").isNotNull()).select("object", "position", "created_seq")
+    stars = placed.filter(F.col("object").isNull()) \
+                  .select(*key, "star_seq", "star_action", F.col("position").alias("reach"))
+
+    named = rows.filter(F.col("target") != "*").join(objects, F.col("target") == F.col("object")) \
+        .filter(F.col("seq") > F.col("created_seq")).groupBy(*key, "position") \
+        .agg(F.max(F.struct("seq", "action")).alias("_l")).select(*key, "position", "_l.*")
+    over = stars.select(*[F.col(c).alias(f"_{c}") for c in key], "star_seq", "star_action", "reach")
+    newer = F.col("star_seq").isNull() | (F.col("seq") > F.col("star_seq")) \
+        | ((F.col("seq") == F.col("star_seq")) & (F.col("action") > F.col("star_action")))
+    covered = F.coalesce((F.col("star_action") == "grant") & (F.col("position") < F.col("reach")), F.lit(False))
+    later = named.join(over, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in key], "left").filter(newer) \
+                 .select(*key, "position", "action", "reach", covered.alias("covered")).checkpoint()
+    single = later.filter((F.col("action") == "grant") & ~F.col("covered")) \
+                  .select(*key, F.col("position").alias("first"), F.col("position").alias("last"))
+    cuts = later.filter((F.col("action") == "revoke") & F.col("covered")).select(*key, "position", "reach")
+    starts = stars.filter(F.col("star_action") == "grant") \
+                  .select(*key, F.lit(-1).cast("bigint").alias("position"), "reach")
+    next_cut = F.lead("position").over(Window.partitionBy(*key).orderBy("position"))
+    between = starts.unionByName(cuts).select(
+        *key, (F.col("position") + 1).alias("first"), (F.coalesce(next_cut, F.col("reach")) - 1).alias("last"))
+    return single.unionByName(between.filter(F.col("first") <= F.col("last"))), objects.select("object", "position")
+
+
+def without_overlaps(spans: DataFrame) -> DataFrame:
+    """The same objects for each ``role`` and ``privilege``, each in one span."""
+    before = Window.partitionBy("role", "privilege").orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
+    return spans.withColumn("first", F.greatest("first", F.max("last").over(before) + 1)) \
+                .filter(F.col("first") <= F.col("last"))
+
+
+def on_each_object(spans: DataFrame, objects: DataFrame) -> DataFrame:
+    """One row with the ``object`` for each object of each span.
+
+    The names, far fewer than the rows to write, are sent to every task in
+    blocks; spans are cut at the blocks and dealt over as many tasks as their
+    rows need.
+    """
+    spans = spans.checkpoint()
+    n_rows = spans.agg(F.sum(F.col("last") - F.col("first") + 1)).first()[0] or 0
+    names = objects.groupBy(F.expr(f"position div {BLOCK}").alias("_block")) \
+                   .agg(F.array_sort(F.collect_list(F.struct("position", "object"))).alias("_held")) \
+                   .select("_block", F.col("_held.object").alias("_names"))
+    start = F.col("_block") * BLOCK
+    pieces = spans.withColumn("_block", F.explode(F.expr(f"sequence(first div {BLOCK}, last div {BLOCK})"))) \
+                  .withColumns({"_from": (F.greatest("first", start) - start).cast("int"),
+                                "_to": (F.least("last", start + BLOCK - 1) - start).cast("int")}) \
+                  .repartitionByRange(n_rows // ROWS_PER_TASK + 1, "_block", "role", "privilege")
+    kept = [c for c in spans.columns if c not in ("first", "last")]
+    return pieces.join(F.broadcast(names), "_block").select(
+        *kept, F.explode(F.slice("_names", F.col("_from") + 1, F.col("_to") - F.col("_from") + 1)).alias("object"))
+
+
 def _granted_last(access_log: DataFrame, rows: DataFrame, period: list[str]) -> DataFrame:
     """``role, object, privilege`` and the ``period`` columns where the last
     of the statements ``rows`` in the period is a grant.
@@ -253,19 +333,19 @@ def effective_privileges(access_log: DataFrame) -> DataFrame:
     or inherited grants, final ownership (all four), or superuser status
     (all four on every object, not inherited)."""
     roles = created_roles(access_log)
-    objs = final_owners(access_log)
-    grants = direct_grants(access_log)
-    closure = role_closure(access_log)
-    inherited = closure.join(grants.withColumnRenamed("role", "ancestor"), "ancestor") \
-        .select(F.col("member").alias("role"), "object", "privilege")
+    grants, objects = granted_spans(access_log, _privilege_rows(access_log), [])
+    grants = grants.checkpoint()
+    inherited = role_closure(access_log).join(grants.withColumnRenamed("role", "ancestor"), "ancestor") \
+        .select(F.col("member").alias("role"), "privilege", "first", "last")
     all_four = F.explode(F.array(*[F.lit(p) for p in PRIVILEGES])).alias("privilege")
-    owned = objs.select(F.col("owner").alias("role"), "object", all_four)
-    superusers = roles.filter(F.col("is_superuser")).select("role")
-    su = superusers.crossJoin(objs.select("object")).select("role", "object", all_four)
-    held = grants.unionByName(inherited).unionByName(owned).unionByName(su)
-    return (held.join(roles.select("role"), "role", "left_semi")
-            .join(objs.select("object"), "object", "left_semi")
-            .select("role", "object", "privilege").distinct())
+    owned = final_owners(access_log).join(objects, "object").select(
+        F.col("owner").alias("role"), all_four, F.col("position").alias("first"), F.col("position").alias("last"))
+    everything = objects.agg(F.min("position").alias("first"), F.max("position").alias("last"))
+    superusers = roles.filter(F.col("is_superuser")).crossJoin(F.broadcast(everything)) \
+        .select("role", all_four, "first", "last")
+    held = grants.unionByName(inherited).unionByName(owned).unionByName(superusers) \
+        .join(roles.select("role"), "role", "left_semi")
+    return on_each_object(without_overlaps(held), objects).select("role", "object", "privilege")
 
 
 EFFECTIVE_PRIVILEGES_SQL = f"""

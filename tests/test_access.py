@@ -2,7 +2,8 @@
 
 import random
 
-from relata.plans.access import PRIVILEGES, final_owners, offboard_roles
+from relata.plans import access
+from relata.plans.access import PRIVILEGES, current_grants, effective_privileges, final_owners, offboard_roles
 from relata.sources.schemas import SCHEMAS
 
 
@@ -50,3 +51,47 @@ def test_long_chain_of_owners(spark):
     statements = [("create_table", "r0", "t", None)]
     statements += [("reassign_owned", f"r{i}", f"r{i + 1}", None) for i in range(500)]
     assert [r.owner for r in final_owners(_log(spark, statements)).collect()] == ["r500"]
+
+
+def _mixed_statements(seed):
+    """Made-up statements on few roles and objects, many of them on '*'."""
+    rng = random.Random(seed)
+    roles, objects = [f"r{i}" for i in range(6)], [f"t{i}" for i in range(12)]
+    statements = [("create_role", r, None, None) for r in roles[1:]]
+    for _ in range(200):
+        action = rng.choice(["create_table", "grant", "grant", "revoke"])
+        target = rng.choice(objects if action == "create_table" else [*objects, "*", "*"])
+        privilege = rng.choice([*PRIVILEGES, "ALL"]) if action != "create_table" else None
+        statements.append((action, rng.choice(roles), target, privilege))
+    return roles, statements
+
+
+def _held(statements):
+    """The owners and direct privileges after each statement in turn."""
+    owner, held = {}, set()
+    for action, role, target, privilege in statements:
+        if action == "create_table":
+            owner.setdefault(target, role)
+        elif action in ("grant", "revoke"):
+            objects = list(owner) if target == "*" else [target] if target in owner else []
+            named = {(role, o, p) for o in objects for p in (PRIVILEGES if privilege == "ALL" else [privilege])}
+            held = held | named if action == "grant" else held - named
+    return owner, held
+
+
+def test_privileges_match_a_serial_replay(spark, monkeypatch):
+    monkeypatch.setattr(access, "BLOCK", 5)
+    monkeypatch.setattr(access, "ROWS_PER_TASK", 50)
+    for seed in (1, 2):
+        roles, statements = _mixed_statements(seed)
+        statements += [("grant_role", "r1", "r2", None), ("grant_role", "r2", "r0", None)]
+        owner, held = _held(statements)
+        log = _log(spark, statements)
+        got = [tuple(r) for r in current_grants(log).collect()]
+        assert len(got) == len(held) and set(got) == held
+        usable = held | {(r, o, p) for r, above in (("r1", ("r2", "r0")), ("r2", ("r0",)))
+                         for a, o, p in held if a in above}
+        usable |= {(r, o, p) for o, r in owner.items() for p in PRIVILEGES}
+        usable = {u for u in usable if u[0] != "r0"}  # never created
+        got = [tuple(r) for r in effective_privileges(log).collect()]
+        assert len(got) == len(usable) and set(got) == usable

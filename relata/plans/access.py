@@ -153,7 +153,8 @@ def _granted_last(access_log: DataFrame, rows: DataFrame, period: list[str]) ->
 
 def direct_grants(access_log: DataFrame) -> DataFrame:
     """``role, object, privilege`` held directly after the replay."""
-    return _granted_last(access_log, _privilege_rows(access_log), [])
+    spans, objects = granted_spans(access_log, _privilege_rows(access_log), [])
+    return on_each_object(spans, objects).select("role", "object", "privilege")
 
 
 @reads

@@ -95,3 +95,13 @@ def test_privileges_match_a_serial_replay(spark, monkeypatch):
         usable = {u for u in usable if u[0] != "r0"}  # never created
         got = [tuple(r) for r in effective_privileges(log).collect()]
         assert len(got) == len(usable) and set(got) == usable
+
+
+def test_a_statement_on_all_objects_stays_one_span(spark):
+    """300 made-up objects, of which one is taken back."""
+    statements = [("create_table", "ann", f"t{i}", None) for i in range(300)]
+    statements += [("grant", "bob", "*", "SELECT"), ("revoke", "bob", "t100", "SELECT")]
+    log = _log(spark, statements)
+    spans, _ = access.granted_spans(log, access._privilege_rows(log), [])
+    assert sorted((r["first"], r["last"]) for r in spans.collect()) == [(0, 99), (101, 299)]
+    assert current_grants(log).count() == 299

@@ -128,29 +128,6 @@ def on_each_object(spans: DataFrame, objects: DataFrame) -> DataFrame:
         *kept, F.explode(F.slice("_names", F.col("_from") + 1, F.col("_to") - F.col("_from") + 1)).alias("object"))
 
 
-def _granted_last(access_log: DataFrame, rows: DataFrame, period: list[str]) -> DataFrame:
-    """``role, object, privilege`` and the ``period`` columns where the last
-    of the statements ``rows`` in the period is a grant.
-
-    A statement on a named object counts only once the object exists. A
-    statement on '*' applies to the objects existing at its seq; for one
-    (role, privilege), only its newest '*' statement can be the latest for
-    any object, so each (role, privilege) contributes one '*' row, matched
-    to the objects created before it.
-    """
-    objs = created_objects(access_log).select("object", "created_seq")
-    key = ["role", "object", "privilege", *period]
-    named = rows.filter(F.col("target") != "*").join(
-        objs, F.col("target") == F.col("object")).filter(F.col("seq") > F.col("created_seq")) \
-        .select(*key, "seq", "action")
-    newest_star = rows.filter(F.col("target") == "*").groupBy("role", "privilege", *period).agg(
-        F.max(F.struct("seq", "action")).alias("_s")).select(
-        "role", "privilege", *period, F.col("_s.seq").alias("seq"), F.col("_s.action").alias("action"))
-    star = newest_star.join(objs, F.col("created_seq") < F.col("seq")).select(*key, "seq", "action")
-    latest = named.unionByName(star).groupBy(*key).agg(F.max(F.struct("seq", "action")).alias("_l"))
-    return latest.filter(F.col("_l.action") == "grant").select(*key)
-
-
 def direct_grants(access_log: DataFrame) -> DataFrame:
     """``role, object, privilege`` held directly after the replay."""
     spans, objects = granted_spans(access_log, _privilege_rows(access_log), [])
@@ -293,14 +270,16 @@ def offboard_roles(access_log: DataFrame) -> DataFrame:
         F.col("new").alias("new_owner"))
     # Statements between two departures of a role decide what the later one removes.
     statements = with_next_move(_privilege_rows(access_log), "role", "seq", moves)
-    held = _granted_last(access_log, statements, ["next_seq"])
-    removed = held.filter(F.col("next_seq").isNotNull()).select(
+    spans, objects = granted_spans(access_log, statements, ["next_seq"])
+    spans = spans.checkpoint()
+    removed = on_each_object(spans.filter(F.col("next_seq").isNotNull()), objects).select(
         F.col("next_seq").alias("seq"), "object", "privilege", "role",
         F.lit(None).cast("string").alias("new_owner"))
     stored = commit_table_set(access_log.sparkSession, {
         "changes": passed.unionByName(removed),
         "owners": final_owners(access_log),
-        "privileges": held.filter(F.col("next_seq").isNull()).drop("next_seq"),
+        "privileges": on_each_object(spans.filter(F.col("next_seq").isNull()), objects)
+        .select("role", "object", "privilege"),
     }, "offboard_roles")
     return stored["changes"]
 

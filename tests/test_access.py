@@ -105,3 +105,16 @@ def test_a_statement_on_all_objects_stays_one_span(spark):
     spans, _ = access.granted_spans(log, access._privilege_rows(log), [])
     assert sorted((r["first"], r["last"]) for r in spans.collect()) == [(0, 99), (101, 299)]
     assert current_grants(log).count() == 299
+
+
+def test_departures_remove_spans_of_objects(spark):
+    """300 made-up objects granted to a role that leaves, and granted again."""
+    statements = [("create_table", "ann", f"t{i}", None) for i in range(300)]
+    statements += [("grant", "bob", "*", "SELECT"), ("reassign_owned", "bob", "cy", None),
+                   ("grant", "bob", "*", "DELETE")]
+    log = _log(spark, statements)
+    rows = access.with_next_move(access._privilege_rows(log), "role", "seq", access.ownership_moves(log))
+    spans, _ = access.granted_spans(log, rows, ["next_seq"])
+    assert {(r.privilege, r.next_seq, r["first"], r["last"]) for r in spans.collect()} \
+        == {("SELECT", 302, 0, 299), ("DELETE", None, 0, 299)}
+    assert {(r.seq, r.privilege) for r in offboard_roles(log).collect()} == {(302, "SELECT")}

@@ -25,6 +25,9 @@ SESSION_SETTINGS = {
     # Streams keep their keyed state on disk, not in the executors' memory.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Python workers get long texts in small batches. Each batch is held several
+    # times over, in the executor's buffers and in the worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 

@@ -294,3 +294,12 @@ def test_pipeline_stages_pass_documents_on(spark, sf0001, rows):
         before = texts
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, sf0001)
     assert {r["doc_id"] for r in packed.select("doc_id").collect()} == {r["doc_id"] for r in docs.collect()}
+
+
+def test_long_texts_reach_python_workers_in_small_batches(spark, docs, sf0001):
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    corpus_pipeline.keep_good_quality(spark, docs.where("false"), sf0001)
+    texts = spark.range(0, 40, 1, 1).selectExpr("repeat('word ', 100000) as text")
+    sizes = [r["size"] for r in texts.mapInArrow(
+        lambda batches: (pa.RecordBatch.from_pydict({"size": [b.nbytes]}) for b in batches), "size bigint").collect()]
+    assert sum(sizes) >= 20_000_000 and max(sizes) < 6_000_000
